@@ -71,13 +71,14 @@ def distinct_members(df: DataFrame, key_cols) -> DataFrame:
 
 def insert_missing(existing: DataFrame | None, incoming: DataFrame, key_cols, id_col: str,
                    start: int | None = None) -> DataFrame:
-    """New members only: distinct ``incoming`` tuples absent from ``existing``,
-    numbered from max(existing id) + 1 in key order. Existing ids never change.
+    """New members only: distinct ``incoming`` rows (by ``key_cols``, nulls equal)
+    absent from ``existing``, numbered from max(existing id) + 1 in key order.
+    Existing ids never change; other incoming columns ride along.
 
     This is ``INSERT ... ON CONFLICT DO NOTHING`` on the natural key.
     """
     key_cols = list(key_cols)
-    members = distinct_members(incoming, key_cols)
+    members = incoming.dropDuplicates(key_cols)
     if existing is not None:
         ex = existing.select(*key_cols)
         members = members.join(ex, null_safe_match(members, ex, key_cols), "left_anti")
@@ -86,4 +87,21 @@ def insert_missing(existing: DataFrame | None, incoming: DataFrame, key_cols, id
     if start is None:
         start = 1
     numbered = dense_index(members, key_cols, id_col, start=start)
-    return numbered.select(id_col, *key_cols)
+    return numbered.select(id_col, *incoming.columns)
+
+
+def attach_id(df: DataFrame, dim: DataFrame, key_cols, id_col: str, as_name: str | None = None,
+              how: str = "inner") -> DataFrame:
+    """Add ``dim``'s ``id_col`` (as ``as_name``) by null-safe match on ``key_cols``.
+
+    The dimension's columns are renamed first, so repeated lookups into the same
+    dimension never produce ambiguous references.
+    """
+    key_cols = list(key_cols)
+    as_name = as_name or id_col
+    d = dim.select(F.col(id_col).alias(as_name), *[F.col(c).alias(f"_k_{c}") for c in key_cols])
+    cond = None
+    for c in key_cols:
+        e = df[c].eqNullSafe(d[f"_k_{c}"])
+        cond = e if cond is None else cond & e
+    return df.join(d, cond, how).drop(*[f"_k_{c}" for c in key_cols])

@@ -123,12 +123,25 @@ def user_key_map(usuario: DataFrame, ubicacion: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fact resolution
 
-def resolve_events(events: DataFrame, fecha: DataFrame, usuario: DataFrame,
-                   ubicacion: DataFrame, cancion: DataFrame, dispositivo: DataFrame,
-                   skew_share: float = 0.01) -> DataFrame:
+def natural_maps(fecha: DataFrame, usuario: DataFrame, ubicacion: DataFrame,
+                 cancion: DataFrame, dispositivo: DataFrame) -> dict[str, DataFrame]:
+    """The four key maps in the shape ``resolve_with_maps`` expects."""
+    smap = song_key_map(cancion, usuario)
+    return {
+        "fecha": date_key_map(fecha),
+        "usuario": user_key_map(usuario, ubicacion),
+        "cancion": smap.select("id_cancion_origen",
+                               F.col("id_cancion_origen").cast("long").alias("id_cancion_num"),
+                               *SONG_KEY),
+        "dispositivo": device_key_map(dispositivo),
+    }
+
+
+def resolve_with_maps(events: DataFrame, maps: dict[str, DataFrame],
+                      skew_share: float = 0.01) -> DataFrame:
     """Left-join every event to the four key maps, keeping misses.
 
-    Adds the resolved attributes plus ``tipo_error`` (null when all five references
+    Adds the maps' columns plus ``tipo_error`` (null when all five references
     resolve, else the first failure). Hot and null keys are handled by
     ``lookup_join``; the hot lists come from one aggregation over the event keys.
     """
@@ -136,21 +149,14 @@ def resolve_events(events: DataFrame, fecha: DataFrame, usuario: DataFrame,
                        "id_cancion", "tiempo_reproduccion", "dio_like", "dio_dislike",
                        "descargada")
     hot = hot_keys(ev, ["id_fecha", "id_usuario", "id_cancion", "id_dispositivo"], skew_share)
-    dmap = date_key_map(fecha).withColumn("_ok_fecha", F.lit(True))
-    umap = user_key_map(usuario, ubicacion).withColumn("_ok_usuario", F.lit(True))
-    smap = (song_key_map(cancion, usuario)
-            .select("id_cancion_origen", F.col("id_cancion_origen").cast("long").alias("id_cancion_num"),
-                    *SONG_KEY)
-            .withColumn("_ok_cancion", F.lit(True)))
-    vmap = device_key_map(dispositivo).withColumn("_ok_dispositivo", F.lit(True))
-
-    r = lookup_join(ev, dmap, "id_fecha", "id_fecha", hot["id_fecha"], spread_seed="id_interaccion")
-    r = lookup_join(r, umap, "id_usuario", "id_usuario", hot["id_usuario"],
-                    spread_seed="id_interaccion")
-    r = lookup_join(r, smap, "id_cancion", "id_cancion_origen", hot["id_cancion"],
-                    spread_seed="id_interaccion")
-    r = lookup_join(r, vmap, "id_dispositivo", "id_dispositivo_origen", hot["id_dispositivo"],
-                    spread_seed="id_interaccion")
+    steps = [("fecha", "id_fecha", "id_fecha"),
+             ("usuario", "id_usuario", "id_usuario"),
+             ("cancion", "id_cancion", "id_cancion_origen"),
+             ("dispositivo", "id_dispositivo", "id_dispositivo_origen")]
+    r = ev
+    for name, ev_key, map_key in steps:
+        m = maps[name].withColumn(f"_ok_{name}", F.lit(True))
+        r = lookup_join(r, m, ev_key, map_key, hot[ev_key], spread_seed="id_interaccion")
     first_miss = (F.when(F.col("_ok_fecha").isNull(), REJECT_REASONS[0])
                   .when(F.col("_ok_usuario").isNull(), REJECT_REASONS[1])
                   .when(F.col("_ok_cancion").isNull(), REJECT_REASONS[2])
@@ -160,6 +166,14 @@ def resolve_events(events: DataFrame, fecha: DataFrame, usuario: DataFrame,
              .drop("_ok_fecha", "_ok_usuario", "_ok_cancion", "_ok_dispositivo"))
 
 
+def resolve_events(events: DataFrame, fecha: DataFrame, usuario: DataFrame,
+                   ubicacion: DataFrame, cancion: DataFrame, dispositivo: DataFrame,
+                   skew_share: float = 0.01) -> DataFrame:
+    """Resolve events against maps built from the source tables."""
+    return resolve_with_maps(events, natural_maps(fecha, usuario, ubicacion, cancion,
+                                                  dispositivo), skew_share)
+
+
 def _flag(c: str):
     return F.coalesce(F.col(c).cast("smallint"), F.lit(0).cast("smallint"))
 
@@ -263,8 +277,11 @@ def acquisition_facts(usuario: DataFrame, ubicacion: DataFrame, calendar: DataFr
 
 # ---------------------------------------------------------------- projections
 
-def monthly_baseline(facts: DataFrame, months: int = 3) -> DataFrame:
-    """Mean monthly fact count per location since (latest fact day - ``months``)."""
+def monthly_baseline(facts: DataFrame, months: int = 3, weight: str | None = None) -> DataFrame:
+    """Mean monthly fact count per location since (latest fact day - ``months``).
+
+    ``weight`` names a column of pre-aggregated counts; without it each row counts 1.
+    """
     anchor = facts.agg(F.max("fecha")).collect()[0][0]
     spark = facts.sparkSession
     if anchor is None:
@@ -273,7 +290,7 @@ def monthly_baseline(facts: DataFrame, months: int = 3) -> DataFrame:
     start = spark.range(1).select(F.add_months(F.lit(anchor), -months)).collect()[0][0]
     monthly = (facts.where(F.col("fecha") >= F.lit(start))
                .groupBy(*LOCATION_KEY, F.trunc("fecha", "month").alias("mes"))
-               .agg(F.count(F.lit(1)).alias("n")))
+               .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n")))
     return (monthly.groupBy(*LOCATION_KEY)
             .agg(F.count(F.lit(1)).cast("int").alias("meses"),
                  F.avg("n").alias("kpi_base"),

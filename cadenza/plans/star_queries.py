@@ -150,3 +150,176 @@ def friction_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def friction_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return fr.friction_points(friction_report(spark, base_dir))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the queries above return, over the source tables
+# registered as views under their own names, with the default load date.
+
+_MAPS_SQL = """
+umap AS (SELECT u.id_usuario, l.continente, l.pais, l.estado
+         FROM usuario u JOIN ubicacion l ON u.id_ubicacion = l.id_ubicacion),
+smap AS (SELECT CAST(c.id_cancion AS VARCHAR) AS id_cancion_origen, c.*
+         FROM cancion c WHERE c.id_autor IN (SELECT id_usuario FROM usuario)),
+dmap AS (SELECT * FROM dispositivo WHERE tipo_dispositivo IS NOT NULL
+         AND sistema_operativo IS NOT NULL AND idioma_dispositivo IS NOT NULL)
+"""
+
+_FACTS_SQL = "WITH " + _MAPS_SQL + """,
+facts AS (
+  SELECT i.id_interaccion, f.fecha, i.id_usuario, um.continente, um.pais, um.estado,
+         sm.id_cancion AS id_cancion_origen, dm.tipo_dispositivo, dm.sistema_operativo,
+         dm.idioma_dispositivo, COALESCE(i.tiempo_reproduccion, 0) AS tiempo_reproduccion,
+         CAST(CASE WHEN i.dio_like THEN 1 ELSE 0 END AS SMALLINT) AS dio_like,
+         CAST(CASE WHEN i.dio_dislike THEN 1 ELSE 0 END AS SMALLINT) AS dio_dislike,
+         CAST(CASE WHEN i.descargada THEN 1 ELSE 0 END AS SMALLINT) AS descargada,
+         sm.tema, sm.genero, sm.duracion, sm.idioma, sm.id_autor
+  FROM interacciones i
+  JOIN fecha f ON i.id_fecha = f.id_fecha
+  JOIN umap um ON i.id_usuario = um.id_usuario
+  JOIN smap sm ON i.id_cancion = sm.id_cancion_origen
+  JOIN dmap dm ON i.id_dispositivo = dm.id_dispositivo)
+"""
+
+INTERACTION_FACTS_SQL = _FACTS_SQL + """
+SELECT id_interaccion, fecha, id_usuario, continente, pais, estado, id_cancion_origen,
+       tipo_dispositivo, sistema_operativo, idioma_dispositivo, tiempo_reproduccion,
+       dio_like, dio_dislike, descargada FROM facts
+"""
+
+SKIP_FLAGS_SQL = _FACTS_SQL + """
+SELECT id_interaccion, tema, genero, duracion, tiempo_reproduccion, dio_dislike,
+       CASE WHEN 10 * tiempo_reproduccion < 3 * duracion OR dio_dislike = 1
+            THEN 1.0 ELSE 0.0 END::DOUBLE AS skip
+FROM facts
+"""
+
+SEGMENT_SKIP_RATES_SQL = "SELECT tema, genero, AVG(skip) AS skip_rate, " \
+    "CAST(COUNT(*) AS BIGINT) AS total_reproducciones FROM (" + SKIP_FLAGS_SQL + \
+    ") GROUP BY tema, genero"
+
+FRICTION_REPORT_SQL = """
+WITH seg AS (""" + SEGMENT_SKIP_RATES_SQL + """),
+st AS (SELECT AVG(skip_rate) AS m,
+              COALESCE(NULLIF(STDDEV_SAMP(skip_rate), 0), 0.0001) AS s FROM seg),
+z AS (SELECT seg.*, (skip_rate - m) / s AS Z_Score FROM seg, st)
+SELECT tema, genero, skip_rate, total_reproducciones, Z_Score,
+       CASE WHEN Z_Score > 2 THEN 'Críticamente mal alineado '
+            WHEN Z_Score < -2 THEN 'Alta Retención ' ELSE 'Normal' END AS Estatus
+FROM z
+"""
+
+FRICTION_POINTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY Z_Score DESC, tema, genero) AS INTEGER) AS orden, *
+FROM (""" + FRICTION_REPORT_SQL + """) WHERE Z_Score > 2
+"""
+
+REJECT_LOG_SQL = "WITH " + _MAPS_SQL + """
+SELECT i.id_interaccion, DATE '2025-01-01' AS fecha_log,
+       'hechos_interacciones' AS entidad_afectada,
+       CASE WHEN f.id_fecha IS NULL THEN 'fecha_no_encontrada'
+            WHEN um.id_usuario IS NULL THEN 'usuario_no_encontrado'
+            WHEN sm.id_cancion_origen IS NULL THEN 'cancion_no_encontrada'
+            ELSE 'dispositivo_no_encontrado' END AS tipo_error,
+       'id=' || i.id_interaccion || ' f=' || COALESCE(CAST(i.id_fecha AS VARCHAR), '')
+         || ' u=' || COALESCE(i.id_usuario, '') || ' c=' || COALESCE(i.id_cancion, '')
+         || ' d=' || COALESCE(CAST(i.id_dispositivo AS VARCHAR), '') AS detalle_error,
+       3 AS severidad
+FROM interacciones i
+LEFT JOIN fecha f ON i.id_fecha = f.id_fecha
+LEFT JOIN umap um ON i.id_usuario = um.id_usuario
+LEFT JOIN smap sm ON i.id_cancion = sm.id_cancion_origen
+LEFT JOIN dmap dm ON i.id_dispositivo = dm.id_dispositivo
+WHERE f.id_fecha IS NULL OR um.id_usuario IS NULL OR sm.id_cancion_origen IS NULL
+   OR dm.id_dispositivo IS NULL
+"""
+
+EVENT_FLAGS_SQL = """
+SELECT id_interaccion, tipo_evento,
+  CAST(CASE WHEN tipo_evento = 'like' THEN 1 ELSE 0 END AS SMALLINT) AS like_derivado,
+  CAST(CASE WHEN tipo_evento = 'dislike' THEN 1 ELSE 0 END AS SMALLINT) AS dislike_derivado,
+  CAST(CASE WHEN tipo_evento = 'descarga' THEN 1 ELSE 0 END AS SMALLINT) AS descarga_derivada,
+  CAST(CASE WHEN dio_like THEN 1 ELSE 0 END AS SMALLINT) AS dio_like,
+  CAST(CASE WHEN dio_dislike THEN 1 ELSE 0 END AS SMALLINT) AS dio_dislike,
+  CAST(CASE WHEN descargada THEN 1 ELSE 0 END AS SMALLINT) AS descargada,
+  (tipo_evento = 'like') IS NOT DISTINCT FROM COALESCE(dio_like, false)
+  AND (tipo_evento = 'dislike') IS NOT DISTINCT FROM COALESCE(dio_dislike, false)
+  AND (tipo_evento = 'descarga') IS NOT DISTINCT FROM COALESCE(descargada, false) AS consistente,
+  COALESCE(tiempo_reproduccion, 0) AS tiempo_reproduccion
+FROM interacciones
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT MAX(id_interaccion) AS max_id, CAST(COUNT(*) AS BIGINT) AS filas FROM interacciones
+"""
+
+LATEST_EVENTS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY id_interaccion DESC) AS INTEGER) AS posicion, *
+FROM interacciones ORDER BY id_interaccion DESC LIMIT 5
+"""
+
+DATE_KEY_MAP_SQL = "SELECT id_fecha, fecha FROM fecha"
+
+DEVICE_KEY_MAP_SQL = """
+SELECT id_dispositivo AS id_dispositivo_origen, tipo_dispositivo, sistema_operativo,
+       idioma_dispositivo FROM dispositivo
+WHERE tipo_dispositivo IS NOT NULL AND sistema_operativo IS NOT NULL
+  AND idioma_dispositivo IS NOT NULL
+"""
+
+SONG_KEY_MAP_SQL = """
+SELECT CAST(id_cancion AS VARCHAR) AS id_cancion_origen, id_autor, duracion, idioma, genero, tema
+FROM cancion WHERE id_autor IN (SELECT id_usuario FROM usuario)
+"""
+
+USER_KEY_MAP_SQL = """
+SELECT u.id_usuario, l.continente, l.pais, l.estado
+FROM usuario u JOIN ubicacion l ON u.id_ubicacion = l.id_ubicacion
+"""
+
+USER_DIMENSION_SQL = """
+SELECT id_usuario, nombre, edad, rango_edad, tipo_membresia FROM usuario
+UNION ALL SELECT 'SYSTEM_DSS', 'Motor de Simulación DSS', 0, 'N/A', 'sistema'
+"""
+
+_CALENDAR_SQL = """
+cal AS (SELECT DISTINCT fecha FROM fecha
+        UNION SELECT CAST(d AS DATE) FROM range(DATE '2025-01-01',
+              DATE '2025-07-01' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+"""
+
+ACQUISITION_FACTS_SQL = "WITH " + _CALENDAR_SQL + """
+SELECT u.id_usuario,
+       COALESCE(c.fecha, (SELECT MIN(fecha) FROM cal)) AS fecha,
+       c.fecha IS NULL AS fecha_sustituta,
+       l.continente, l.pais, l.estado, 'Agregado' AS tipo_dispositivo, 1 AS usuario_registrado
+FROM usuario u JOIN ubicacion l ON u.id_ubicacion = l.id_ubicacion
+LEFT JOIN cal c ON CAST(u.created_at AS DATE) = c.fecha
+"""
+
+MONTHLY_BASELINE_SQL = _FACTS_SQL + """,
+kept AS (SELECT * FROM facts WHERE fecha >= (SELECT MAX(fecha) FROM facts) - INTERVAL 3 MONTH),
+monthly AS (SELECT continente, pais, estado, date_trunc('month', fecha) AS mes, COUNT(*) AS n
+            FROM kept GROUP BY ALL)
+SELECT continente, pais, estado, CAST(COUNT(*) AS INTEGER) AS meses, AVG(n) AS kpi_base
+FROM monthly GROUP BY ALL
+"""
+
+_BASELINE_TOTALS_SQL = MONTHLY_BASELINE_SQL.replace(
+    "AVG(n) AS kpi_base", "AVG(n) AS kpi_base, CAST(SUM(n) AS HUGEINT) AS total")
+
+SCENARIO_PROJECTION_SQL = """
+WITH base AS (""" + _BASELINE_TOTALS_SQL + """),
+sc AS (SELECT * FROM (VALUES ('Base', 1.00), ('Optimista', 1.15), ('Pesimista', 0.90))
+       t(nombre_escenario, factor)),
+m AS (SELECT * FROM (VALUES (DATE '2025-02-01', 1), (DATE '2025-03-01', 2),
+       (DATE '2025-04-01', 3)) t(fecha, k))
+SELECT nombre_escenario, continente, pais, estado, fecha,
+       CAST(CAST((2 * total * CAST(ROUND(POW(factor * 100, k)) AS HUGEINT) * 100
+                  + meses * CAST(POW(100, k) AS HUGEINT))
+                 // (2 * meses * CAST(POW(100, k) AS HUGEINT)) AS DECIMAL(17, 0)) * 0.01
+            AS DECIMAL(15,2)) AS kpi_proyectado_valor,
+       'SYSTEM_DSS' AS id_usuario, 'Agregado' AS tipo_dispositivo,
+       'tasa_crecimiento_simple' AS metodo_proyeccion
+FROM base, sc, m
+"""

@@ -94,7 +94,7 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         "fecha_creacion timestamp_ntz"),
     "hechos_interacciones": _schema(
         "id_interaccion bigint, id_fecha_hora bigint, id_usuario string, id_cancion bigint, "
-        "id_ubicacion bigint, id_dispositivo bigint, tiempo_reproduccion int, "
+        "id_cancion_origen bigint, id_ubicacion bigint, id_dispositivo bigint, tiempo_reproduccion int, "
         "dio_like smallint, dio_dislike smallint, descargada smallint, mes_particion int"),
     "hechos_adquisicion": _schema(
         "id_adquisicion bigint, id_fecha_hora bigint, id_usuario string, id_ubicacion bigint, "
