@@ -7,8 +7,10 @@ do we pick a private folder ourselves.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +67,36 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder, for one run of one job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by pandas UDFs).
+
+    On a local work folder the package is zipped there and added with
+    ``addPyFile``; on a cluster it is expected to be installed on the executors
+    (or passed with ``--py-files``).
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    base = work_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local or not local.startswith("/"):
+        _SHIPPED.add(key)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(local, f"pyfiles-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "cadenza.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for root, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

@@ -16,6 +16,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A glob over the table's file(s), usable as a file-stream source whether the
+    table is one Parquet file or a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet*"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read source table ``name`` from ``base_dir`` with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(base_dir, name))
