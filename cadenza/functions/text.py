@@ -92,10 +92,13 @@ def title_case_runs(c) -> Column:
     def cased(x):
         return (F.upper(x) != x) | (F.lower(x) != x)
 
-    titled = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            (i == 0) | ~cased(F.element_at(chars, i)), F.upper(ch)).otherwise(ch))
+    # Pair each character with its predecessor first, so the lambda only reads
+    # array elements (expressions are not hoisted out of lambdas).
+    previous = F.concat(F.array(F.lit("")), F.slice(chars, 1, F.greatest(F.size(chars) - 1,
+                                                                         F.lit(0))))
+    pairs = F.arrays_zip(chars.alias("ch"), previous.alias("prev"))
+    titled = F.transform(pairs, lambda p: F.when(
+        (p["prev"] == "") | ~cased(p["prev"]), F.upper(p["ch"])).otherwise(p["ch"]))
     return F.array_join(titled, "")
 
 

@@ -78,20 +78,33 @@ def tfidf(docs: DataFrame, skew_share: float = 0.01) -> DataFrame:
 
 # ----------------------------------------------------------------- language detection
 
-def language_features(text: Column) -> Column:
-    """Character trigrams of the letter-only, lower-cased text (word boundaries padded
-    with a space) plus whole words, as one array of feature strings."""
+def language_text(text: Column) -> Column:
+    """Lower-cased letters only, word boundaries as single spaces, padded at both ends."""
     letters = F.regexp_replace(F.lower(text), r"[^\p{L}]+", " ")
-    padded = F.concat(F.lit(" "), F.trim(letters), F.lit(" "))
+    return F.concat(F.lit(" "), F.trim(letters), F.lit(" "))
+
+
+def language_features(padded: Column) -> Column:
+    """Character trigrams plus whole words of a ``language_text`` column.
+
+    ``padded`` must be a column reference (not an expression): it is read once per
+    trigram inside the lambda, and Spark does not hoist expressions out of lambdas.
+    """
     n = F.length(padded)
     grams = F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2),
                                        lambda i: F.concat(F.lit("c:"), F.substring(padded, i, 3)))
                    ).otherwise(F.array().cast("array<string>"))
-    words = F.transform(F.filter(F.split(F.trim(letters), " "), lambda w: F.length(w) > 0),
+    words = F.transform(F.filter(F.split(F.trim(padded), " "), lambda w: F.length(w) > 0),
                         lambda w: F.concat(F.lit("w:"), w))
     return F.concat(F.filter(grams, lambda g: g != "c:   "), words)
 
 
+def _features(df: DataFrame, key: str) -> DataFrame:
+    """(key, g) rows: one per feature occurrence of each text."""
+    padded = df.select(key, language_text(F.col("texto")).alias("_t"))
+    return padded.select(key, F.explode(language_features(F.col("_t"))).alias("g"))
+
+
 class LanguageModel:
     """Multinomial naive Bayes over language features, with add-one smoothing.
 
@@ -107,8 +120,7 @@ class LanguageModel:
     @staticmethod
     def fit(corpus: DataFrame, label: str = "idioma_etiqueta") -> "LanguageModel":
         labelled = corpus.where(F.col(label).isNotNull())
-        feats = labelled.select(F.col(label).alias("idioma"),
-                                F.explode(language_features(F.col("texto"))).alias("g"))
+        feats = _features(labelled.select(F.col(label).alias("idioma"), "texto"), "idioma")
         counts = feats.groupBy("idioma", "g").agg(F.count(F.lit(1)).alias("c"))
         vocab = counts.select("g").distinct().count()
         totals = counts.groupBy("idioma").agg(F.sum("c").alias("total"))
@@ -129,7 +141,7 @@ class LanguageModel:
 
     def predict(self, docs: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
         """(ruta, idioma) for every document; 'unknown' when it has no features."""
-        feats = (docs.select("ruta", F.explode(language_features(F.col("texto"))).alias("g"))
+        feats = (_features(docs, "ruta")
                  .groupBy("ruta", "g").agg(F.count(F.lit(1)).alias("n")))
         model = self.weights
         if model.count() <= max_broadcast_rows:

@@ -63,10 +63,11 @@ def train_text_classifier(train: DataFrame, label: str, predicted: str, kind: st
     indexed = indexer.transform(features)
     if kind == "logistic":
         clf = LogisticRegression(family="multinomial", regParam=1.0 / n, elasticNetParam=0.0,
-                                 standardization=False, maxIter=200, tol=1e-8)
+                                 standardization=False, maxIter=100, tol=1e-6)
     elif kind == "svm":
-        clf = OneVsRest(classifier=LinearSVC(regParam=1.0 / n, maxIter=200, tol=1e-8,
-                                             standardization=False))
+        clf = OneVsRest(classifier=LinearSVC(regParam=1.0 / n, maxIter=50, tol=1e-6,
+                                             standardization=False),
+                        parallelism=min(classes, 8))
     else:
         raise ValueError(kind)
     model = clf.fit(indexed)

@@ -90,7 +90,7 @@ def train(labelled_split: DataFrame, weights: DataFrame, max_iter: int = 1000) -
     lr = LogisticRegression(featuresCol="features", labelCol="retencion_24h", weightCol="_peso",
                             regParam=1.0 / total_weight, elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter,
-                            tol=1e-10, family="binomial")
+                            tol=1e-7, family="binomial")
     pipeline = Pipeline(stages=[*fitted_indexers, encoder, assembler, lr])
     return pipeline.fit(weighted.withColumn("retencion_24h", F.col("retencion_24h").cast("double")))
 

@@ -96,11 +96,14 @@ def song_features(spark: SparkSession, src: SourceTables, topic_model_path: str)
     manifest = src.manifiesto
     positioned = keys.dense_index(manifest.select("fila", "cognito_id"), ["fila"], "pos")
     fetched = objects.fetch_lyrics(manifest, src.letras)
-    docs = fetched.select("ruta", "texto").dropDuplicates(["ruta"])
+    # Distinct lyric objects are materialised once; each label set is computed from
+    # them and materialised too, so the three labelling plans stay independent.
+    docs = fetched.select("ruta", "texto").dropDuplicates(["ruta"]).checkpoint(eager=True)
     language = lyrics.LanguageModel.fit(objects.corpus_objects(src.letras)).predict(docs)
     genre = lyrics.lyric_sentiment(docs).select("ruta", "genero")
     topic = predict_topics(docs, topic_model_path)
-    labels = docs.select("ruta").join(language, "ruta").join(genre, "ruta").join(topic, "ruta")
+    labels = (language.checkpoint(eager=True).join(genre, "ruta")
+              .join(topic.checkpoint(eager=True), "ruta"))
     return (fetched.select("fila", "ruta").join(labels, "ruta").join(positioned, "fila")
             .select("fila",
                     (F.lit(DURATION_BASE) + F.lit(DURATION_STEP) * F.col("pos")).cast("int")

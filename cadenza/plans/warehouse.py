@@ -47,14 +47,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits: list | None = None
 
     # -- commit log
     def commits(self) -> list:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
-            return sorted(log.collect(), key=lambda r: r["secuencia"])
-        except AnalysisException:
-            return []
+        """Committed loads, oldest first (read once, refreshed after each commit)."""
+        if self._commits is None:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
+                self._commits = sorted(log.collect(), key=lambda r: r["secuencia"])
+            except AnalysisException:
+                self._commits = []
+        return self._commits
 
     def high_water_mark(self) -> int | None:
         marks = [r["max_id"] for r in self.commits() if r["max_id"] is not None]
@@ -65,6 +69,7 @@ class Warehouse:
         rec = self.spark.createDataFrame(
             [(seq, attempt, as_of, max_id, tables, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
         rec.coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        self._commits = None
 
     # -- tables
     def path(self, table: str, attempt: str) -> str:
