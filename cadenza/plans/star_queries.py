@@ -91,9 +91,7 @@ def song_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _src(spark, base_dir)
     members = star.song_members(s.cancion, s.usuario)
     numbered = keys.insert_missing(None, members, star.SONG_KEY, "id_cancion")
-    return numbered.join(members, [numbered[c].eqNullSafe(members[c]) for c in star.SONG_KEY]
-                         ).select(numbered["id_cancion"], *[numbered[c] for c in star.SONG_KEY],
-                                  members["n_canciones_origen"])
+    return numbered.select("id_cancion", *star.SONG_KEY, "n_canciones_origen")
 
 
 def date_key_map(spark: SparkSession, base_dir: str) -> DataFrame:
