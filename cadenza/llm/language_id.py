@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.session import ship_package
@@ -131,15 +131,12 @@ def identify(text: str | None, scores: WordScores, word: regex.Pattern) -> tuple
     return languages[best], 1 / math.fsum(np.exp(total - total[best]))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """``lang_pred`` and ``score`` (0 to 1) for every whole text.
+def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
+    """A struct of ``lang_pred`` and ``score`` (0 to 1) for a column of whole texts.
 
     A text that is null or has no letter gets ``und`` and score 0; one in a script that the
-    model has never seen gets equal probabilities, hence a low score. Repeated rows are scored
-    row by row and columns other than the id and the text are ignored.
+    model has never seen gets equal probabilities, hence a low score.
     """
-    spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
@@ -150,4 +147,21 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
             yield pd.DataFrame([identify(text, scores, word) for text in texts],
                                columns=["lang_pred", "score"])
 
-    return docs.select(F.col(id_col), predicted(F.col(text_col)).alias("p")).select(id_col, "p.*")
+    return predicted(text)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """Language and score of every row of ``docs``, as ``language_of`` gives them.
+
+    Repeated rows are scored row by row; columns other than the id and the text are ignored.
+    """
+    predicted = language_of(F.col(text_col), model, docs.sparkSession)
+    return docs.select(F.col(id_col), predicted.alias("p")).select(id_col, "p.*")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5,
+                      text_col: str = "text") -> DataFrame:
+    """``docs`` without the texts whose language cannot be told with ``min_score``."""
+    predicted = language_of(F.col(text_col), model, docs.sparkSession)
+    return docs.where(predicted["score"] >= min_score)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import language_id, token_counts
+from cadenza.llm import (decontamination, exact_dedup, jaccard_join, language_id,
+                         token_counts)
 from cadenza.sources.tables import table_path
 
 
@@ -33,3 +34,24 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 1,024 tokens."""
     return token_counts.count_tokens(documents(spark, base_dir),
                                      tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the copy that stays, and how many copies there are."""
+    return exact_dedup.find_copies(documents(spark, base_dir)).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which items."""
+    items = spark.read.parquet(table_path(base_dir, "benchmark"))
+    found = decontamination.find_contamination(documents(spark, base_dir), items)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return jaccard_join.near_duplicates(documents(spark, base_dir))

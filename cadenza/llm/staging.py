@@ -7,9 +7,13 @@ before it, and a text that has been read and digested once is not read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cadenza.session import fresh_dir
 
+# Keys broadcast at most, some 100 bytes each; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` into a new shared folder and return it as a table read from there."""
@@ -17,3 +21,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_dir(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``docs`` whose ``keys`` are not in ``dropped``; nulls equal each other."""
+    dropped = written(dropped.select([F.col(k).alias(f"_dropped_{k}") for k in keys]), "dropped")
+    few = dropped.count() <= BROADCAST_ROWS
+    same = [docs[k].eqNullSafe(dropped[f"_dropped_{k}"]) for k in keys]
+    return docs.join(F.broadcast(dropped) if few else dropped.hint("shuffle_hash"), same,
+                     "left_anti")
