@@ -27,8 +27,7 @@ from pyspark.sql.window import Window
 
 from cadenza.llm.components import component_roots
 from cadenza.llm.exact_dedup import frequent_hashes
-from cadenza.llm.staging import BROADCAST_ROWS, without_rows, written
-from cadenza.session import ship_package
+from cadenza.llm.staging import BROADCAST_ROWS, prepare_python, without_rows, written
 
 WIDTH = 5
 PERCENT = 80
@@ -213,7 +212,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
     Rows that repeat an id are rows of their own; columns other than the id and the text are
     ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     sketches = written(docs.select(
         F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("node"),
         sketch_column(F.col(text_col), width, percent).alias("s")).select("id", "node", "s.*"),
@@ -251,3 +250,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
     return sketches.select("id", "n", "signature").join(named, "signature", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of each group that ``near_duplicates`` finds.
+
+    Rows that repeat an id stay or go together.
+    """
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col).groupBy(id_col).agg(
+        F.max(F.col(id_col).eqNullSafe(F.col("component_id"))).alias("stays"))
+    return without_rows(docs, found.where(~F.col("stays")), [id_col])

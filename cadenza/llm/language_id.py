@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.session import ship_package
+from cadenza.llm.staging import prepare_python
 
 WORD = r"\p{L}+"
 UNDETERMINED = "und"
@@ -137,7 +137,7 @@ def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Colu
     A text that is null or has no letter gets ``und`` and score 0; one in a script that the
     model has never seen gets equal probabilities, hence a low score.
     """
-    ship_package(spark)
+    prepare_python(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (decontamination, exact_dedup, jaccard_join, language_id,
-                         token_counts)
+from cadenza.llm import (decontamination, exact_dedup, jaccard_join, language_id, licence_scan,
+                         packing, secret_scan, token_counts)
 from cadenza.sources.tables import table_path
 
 
@@ -55,3 +55,44 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return jaccard_join.near_duplicates(documents(spark, base_dir))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where it names them."""
+    found = licence_scan.find_licences(documents(spark, base_dir))
+    names = F.filter("places", lambda place: place["is_name"])
+    return found.withColumn("names", names).select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min(F.col("names")["start"]).alias("first_word"),
+        F.array_max(F.col("names")["start"]).alias("last_word"),
+        licence_scan.label_list(F.col("names")).alias("base_labels"),
+        licence_scan.label_list(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.col("places")["score"]), F.lit(0.0)).alias("score"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document, and how many of them look live or copied.
+
+    A document's source owns it, and each document counts as a repository of its own.
+    """
+    found = secret_scan.find_secrets(documents(spark, base_dir))
+
+    def count(kind: secret_scan.Kind) -> Column:
+        number = secret_scan.KINDS.index(kind)
+        return F.size(F.filter("secrets", lambda s: s["kind"] == number)).cast("long")
+
+    patterned = F.filter("secrets", lambda s: s["kind"] < len(secret_scan.PATTERN_KINDS))
+    return found.select(
+        "doc_id", count(secret_scan.ASSIGNED).alias("n_assign"),
+        count(secret_scan.ACCESS_KEY).alias("n_access"), count(secret_scan.HEX).alias("n_hex"),
+        F.sha2(secret_scan.span_list(patterned), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["copied"])).cast("long").alias("n_copied"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every token of every document goes in training sequences of 2,048 tokens."""
+    pieces = packing.pack(documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"),
+                          length=2048, separator=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

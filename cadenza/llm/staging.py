@@ -6,14 +6,23 @@ before it, and a text that has been read and digested once is not read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.session import fresh_dir
+from cadenza.session import fresh_dir, ship_package
 
 # Keys broadcast at most, some 100 bytes each; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+# Texts handed to a Python worker at once; long texts then stay within its memory.
+BATCH_ROWS = "1000"
+
+
+def prepare_python(spark: SparkSession) -> None:
+    """Make this package importable in Python workers and send them texts in small batches."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` into a new shared folder and return it as a table read from there."""

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.session import ship_package
+from cadenza.llm.staging import prepare_python
 
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -117,7 +117,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024,
     counts as empty (0 tokens). Repeated rows are counted row by row; columns other than the
     id and the text are ignored; an empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
