@@ -7,7 +7,9 @@ distance of at most 0.2. Regions gather the texts that can be that close:
   first pivots are single shingles. A text lies nearest to its own shingles. It goes into the
   regions of those that come first in one global order, as many as it takes for linked texts to
   meet. A text that shares too few of them with any other is linked to none and leaves here.
-* Regions that a shingle order splits are named by their smallest text, which joins them again.
+* A region is named by its smallest text, so texts that share many shingles share one region.
+* Texts that crowd together only because of a much repeated passage are dealt out once more, with
+  the shingles of such passages last.
 * Within a region texts are pivots. Texts within 0.2 of the pivot are linked to it. By the
   triangle inequality only texts beyond that, and texts at most 0.2 nearer than those, can have
   links that are still unknown; they form a smaller region, which is joined in the same way.
@@ -76,7 +78,7 @@ def sketch_column(text: Column, width: int, percent: int) -> Column:
             n = len(found)
             sizes.append(n)
             signatures.append(xxhash.xxh3_128_digest(found.tobytes()))
-            firsts.append(found[:n - least_overlap(n, percent) + 1 + n // 20])
+            firsts.append(found[:first_length(n, percent)])
         ends = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
         values = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
         return pa.StructArray.from_arrays(
@@ -99,10 +101,40 @@ def set_column(text: Column, width: int) -> Column:
     return whole(text.cast("binary"))
 
 
-def shared_regions(sketches: DataFrame, percent: int) -> DataFrame:
-    """(region, node) for every text that may be linked, in each region that it shares."""
+def first_length(size: int, percent: int) -> int:
+    """How many of a set's first shingles name its regions."""
+    return size - least_overlap(size, percent) + 1 + size // 20
+
+
+def rare_first_column(whole_set: Column, common: np.ndarray, percent: int) -> Column:
+    """A set's first shingles when those in the sorted array ``common`` come last."""
+    @F.arrow_udf("array<long>")
+    def first(sets: pa.Array) -> pa.Array:
+        rows = []
+        for packed in sets.to_pylist():
+            values = np.frombuffer(packed, np.int64)
+            is_common = np.isin(values, common)
+            ordered = np.concatenate([values[~is_common], values[is_common]])
+            rows.append(ordered[:first_length(len(values), percent)])
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    return first(whole_set)
+
+
+def frequent_shingles(sketches: DataFrame) -> DataFrame:
+    """Shingles that may hold ``HOT_SHARE`` of the entries: 20,000 at most."""
+    entries = sketches.select(F.explode("first").alias("hash"))
+    return written(frequent_hashes(entries, HOT_SHARE, TRACKED), "hot-shingles")
+
+
+def shared_regions(sketches: DataFrame, frequent: DataFrame, percent: int) -> DataFrame:
+    """(region, node) for every text that may be linked, in the regions where it must be.
+
+    Linked texts share ``needed`` shingles or more here. If each leaves the regions in which it
+    has fewest, with less than half of ``needed`` in all, they still meet in one.
+    """
     entries = sketches.select("node", "n", F.explode("first").alias("hash"))
-    hot = F.broadcast(written(frequent_hashes(entries.select("hash"), HOT_SHARE, TRACKED), "hot"))
+    hot = F.broadcast(frequent)
     same = Window.partitionBy("hash")
     cold = entries.join(hot, "hash", "left_anti").select(
         "node", "n", F.min("node").over(same).alias("region"), F.max("node").over(same).alias("top"))
@@ -110,11 +142,21 @@ def shared_regions(sketches: DataFrame, percent: int) -> DataFrame:
     spread = hot_entries.groupBy("hash").agg(F.min("node").alias("region"),
                                              F.max("node").alias("top"))
     entries = cold.unionByName(hot_entries.join(F.broadcast(spread), "hash").drop("hash"))
-    needed = F.floor((F.floor((F.col("n") * percent + 99) / 100)) / 20) + 1
-    texts = entries.where(F.col("region") != F.col("top")).groupBy("node", "n").agg(
-        F.count("*").alias("shared"), F.collect_set("region").alias("regions"))
-    return texts.where(F.col("shared") >= needed).select(
-        "node", F.explode("regions").alias("region"))
+    shared = entries.where(F.col("region") != F.col("top")).groupBy("node", "n", "region").count()
+    needed = F.floor(F.floor((F.col("n") * percent + 99) / 100) / 20) + 1
+    own = Window.partitionBy("node")
+    upto = own.orderBy("count", "region").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = shared.withColumn("all", F.sum("count").over(own)).withColumn(
+        "upto", F.sum("count").over(upto))
+    return ranked.where((F.col("all") >= needed) & (F.col("upto") > F.floor((needed - 1) / 2))
+                        ).select("node", "region")
+
+
+def region_members(regions: DataFrame) -> DataFrame:
+    """The rows of all regions that hold two texts or more, with the region's ``count``."""
+    regions = written(regions, "regions")
+    sizes = regions.groupBy("region").count().where(F.col("count") > 1)
+    return written(regions.join(sizes, "region"), "members")
 
 
 def overlaps(pivot: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
@@ -224,9 +266,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
     copies = filled.select("node", "signature").join(
         groups.where(F.col("rows") > 1).select("signature", F.col("node").alias("first_node")),
         "signature").where(F.col("node") != F.col("first_node"))
-    regions = written(shared_regions(without_rows(filled, copies, ["node"]), percent), "regions")
-    sizes = regions.groupBy("region").count().where(F.col("count") > 1)
-    members = written(regions.join(sizes, "region"), "members")
+    distinct = without_rows(filled, copies, ["node"])
+    frequent = frequent_shingles(distinct)
+    members = region_members(shared_regions(distinct, frequent, percent))
 
     open_nodes = written(groups.select("signature", "node", "node_id").join(
         members.select("node").distinct(), "node"), "open-texts")
@@ -237,11 +279,21 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
     sets = written(texts.join(open_nodes.select("signature", "node"), "signature")
                    .groupBy("node").agg(F.min("shingles").alias("shingles")), "shingle-sets")
 
-    small = members.where(F.col("count") <= REGION_ROWS)
-    large = written(members.where(F.col("count") > REGION_ROWS), "large-regions")
-    links = joined_regions(small, sets, ["region"], percent)
-    if not large.isEmpty():
-        links = links.union(large_region_links(large.select("region", "node"), sets, percent))
+    is_large = F.col("count") > REGION_ROWS
+    links = joined_regions(members.where(~is_large), sets, ["region"], percent)
+    crowded = members.where(is_large)
+    if not crowded.isEmpty():
+        # These texts met in a passage that very many share. Order that passage last.
+        common = np.sort(np.array([r["hash"] for r in frequent.collect()], np.int64))
+        again = sets.join(crowded.select("node").distinct(), "node").select(
+            "node", (F.octet_length("shingles") / 8).cast("long").alias("n"),
+            rare_first_column(F.col("shingles"), common, percent).alias("first"))
+        again = written(again, "rare-first")
+        members = region_members(shared_regions(again, frequent_shingles(again), percent))
+        links = links.union(joined_regions(members.where(~is_large), sets, ["region"], percent))
+        large = members.where(is_large).select("region", "node")
+        if not large.isEmpty():
+            links = links.union(large_region_links(large, sets, percent))
     roots = component_roots(links)
 
     joined = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

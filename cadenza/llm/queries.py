@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import (decontamination, exact_dedup, jaccard_join, language_id, licence_scan,
-                         packing, secret_scan, token_counts)
+                         packing, quality, secret_scan, token_counts)
 from cadenza.sources.tables import table_path
 
 
@@ -96,3 +96,19 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
                           length=2048, separator=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def document_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected grade of every document, and whether it is likely to be good.
+
+    Grades come from the labels: 0 toxic, 1 of low quality, 2 good.
+    """
+    docs = documents(spark, base_dir)
+    labels = spark.read.parquet(table_path(base_dir, "labels")).select(
+        "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(
+            F.col("quality") == 1, 2).alias("grade"))
+    rated = labels.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2).join(
+        docs.select("doc_id", "text"), "doc_id")
+    model = quality.train_grades(rated)
+    return quality.predict_grades(docs, model, wanted=2).withColumn(
+        "keep", F.col("p_wanted") >= 0.5)
