@@ -235,13 +235,33 @@ def large_region_links(members: DataFrame, sets: DataFrame, percent: int) -> Dat
         members = written(left, "region-rest")
         if members.isEmpty():
             return found
-    blocks = members.groupBy("region").agg(F.ceil(F.count("*") * 2 / REGION_ROWS).alias("blocks"))
-    placed = members.join(blocks, "region").withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = placed.select("node", "region", F.least("own", "block").alias("one"),
-                           F.greatest("own", "block").alias("two"))
-    return found.union(joined_regions(paired, sets, ["region", "one", "two"], percent))
+    return found.union(joined_regions(block_pairs(members), sets, ["region", "pair"], percent))
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Deal what is left of large regions into pairs of blocks that fit one task.
+
+    Texts with ``turn`` 1 are linked to the last pivot and so to each other. They only have to
+    meet the others, which are few: each of the others' blocks meets every block.
+    """
+    is_far = F.col("turn") == 0
+    half = REGION_ROWS / 2
+    blocks = members.groupBy("region").agg(
+        F.ceil(F.count_if(is_far) / half).alias("far"), F.ceil(F.count_if(~is_far) / half).alias("near"))
+    own = F.pmod(F.xxhash64("node"), F.when(is_far, F.col("far")).otherwise(F.col("near")))
+    placed = members.join(blocks, "region").withColumn("own", own)
+
+    def pair(one: Column, other: Column, near: bool) -> Column:
+        return F.struct(one.alias("one"), other.alias("other"), F.lit(near).alias("near"))
+
+    each_far = F.sequence(F.lit(0).cast("long"), F.col("far") - 1)
+    each_near = F.filter(F.sequence(F.lit(0).cast("long"), F.col("near")), lambda n: n < F.col("near"))
+    far_pairs = F.concat(
+        F.transform(each_far, lambda n: pair(F.least("own", n), F.greatest("own", n), False)),
+        F.transform(each_near, lambda n: pair(F.col("own"), n, True)))
+    near_pairs = F.transform(each_far, lambda n: pair(n, F.col("own"), True))
+    return placed.select("region", "node", F.explode(
+        F.when(is_far, far_pairs).otherwise(near_pairs)).alias("pair"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
@@ -272,12 +292,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
 
     open_nodes = written(groups.select("signature", "node", "node_id").join(
         members.select("node").distinct(), "node"), "open-texts")
-    ids = open_nodes.select(F.col("node_id").alias("id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids.hint("shuffle_hash")
+    few = open_nodes.count() <= BROADCAST_ROWS
+    side = F.broadcast if few else (lambda table: table.hint("shuffle_hash"))
+    ids = side(open_nodes.select(F.col("node_id").alias("id")).distinct())
     texts = docs.join(ids, docs[id_col].eqNullSafe(ids["id"]), "left_semi").select(
         set_column(F.col(text_col), width).alias("s")).select("s.*")
-    sets = written(texts.join(open_nodes.select("signature", "node"), "signature")
-                   .groupBy("node").agg(F.min("shingles").alias("shingles")), "shingle-sets")
+    sets = written(texts.join(side(open_nodes.select("signature", "node")), "signature")
+                   .select("node", "shingles"), "shingle-sets")
 
     is_large = F.col("count") > REGION_ROWS
     links = joined_regions(members.where(~is_large), sets, ["region"], percent)
