@@ -10,8 +10,7 @@ of two folded strings a and b is the greatest of
 and 0 when the input is empty. Candidates are grouped into arrays per block (all
 countries, or the states of one country) and per bucket of at most ``BUCKET`` entries;
 each input row is joined to the buckets of its block and scored with array functions
-on the JVM. The candidate arrays come from the geography catalog, a reference table
-whose size is checked before it is broadcast.
+on the JVM. The candidate arrays come from the geography catalog.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from cadenza.functions.text import WS_CLASS, clean_lower, fold_accents, is_blank
 
 BUCKET = 256
-MAX_CANDIDATES = 200_000
 UNKNOWN = "Desconocido"
 COUNTRY_MIN_SCORE = 80.0
 STATE_MIN_SCORE = 10.0
@@ -50,10 +48,7 @@ def fuzzy_score(a: Column, b: Column) -> Column:
 
 
 def _candidate_groups(candidates: DataFrame, block: Column, payload: list[str]) -> DataFrame:
-    """(block, bucket, array of candidates) rows of a size-checked candidate table."""
-    n = candidates.count()
-    if n > MAX_CANDIDATES:
-        raise ValueError(f"{n} catalog candidates exceed the broadcast limit {MAX_CANDIDATES}")
+    """(block, bucket, array of candidates) rows of a candidate table."""
     ranked = candidates.withColumn("_blk", block).withColumn(
         "_bucket", F.floor((F.row_number().over(
             Window.partitionBy("_blk").orderBy("ordinal")) - 1) / BUCKET))
@@ -67,7 +62,7 @@ def best_candidates(inputs: DataFrame, key_cols: list[str], text: Column, block:
     """Best candidate per input row (by score, then lowest ordinal); ``_best`` is null
     when the block has no candidates. ``key_cols`` identify the input rows."""
     probe = inputs.select(*key_cols, text.alias("_texto"), block.alias("_blk"))
-    joined = probe.join(F.broadcast(groups), "_blk", "left")
+    joined = probe.join(groups, "_blk", "left")
     scored = F.array_max(F.transform(F.col("_cands"), lambda c: F.struct(
         fuzzy_score(F.col("_texto"), c["texto"]).alias("puntaje"),
         (-c["ordinal"]).alias("orden_neg"), c.alias("cand"))))
@@ -122,7 +117,7 @@ def continent_of(countries: DataFrame, catalog: DataFrame) -> DataFrame:
     by_code = catalog.groupBy("alpha_2").agg(F.min_by("continente", "ordinal").alias("continente"))
     lookup = continents.join(by_code, "alpha_2").select(
         F.col("pais").alias("_pais_m"), "continente")
-    joined = countries.join(F.broadcast(lookup), (F.col("encontrado"))
+    joined = countries.join(lookup, (F.col("encontrado"))
                             & (F.col("pais") == F.col("_pais_m")), "left")
     return joined.select("country", "pais",
                          F.coalesce(F.col("continente"), F.lit(UNKNOWN)).alias("continente"))
@@ -135,9 +130,11 @@ def resolve_geography(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     states = match_states(raw, countries, catalog)
     cont = continent_of(countries, catalog)
     pairs = raw.select("country", "state").dropDuplicates()
+    found = states.select(F.col("country").alias("_country"), F.col("state").alias("_state"),
+                          F.col("estado").alias("_estado"))
     out = (pairs.join(countries.select("country", "pais", "encontrado"), "country", "left")
-           .join(states.select("country", "state", F.col("estado").alias("_estado")),
-                 ["country", "state"], "left")
+           .join(found, F.col("country").eqNullSafe(F.col("_country"))
+                 & F.col("state").eqNullSafe(F.col("_state")), "left")
            .join(cont.select("country", F.col("continente")), "country", "left"))
     return out.select(
         "country", "state",

@@ -43,9 +43,7 @@ def hot_keys(df: DataFrame, cols: list[str], min_share: float = DEFAULT_MIN_SHAR
     if total == 0:
         return {c: [] for c in cols}
     threshold = max(2, math.ceil(total * min_share))
-    limit = len(cols) * (int(1 / min_share) + 1)
-    rows = (counted.where(F.col("v").isNotNull() & (F.col("count") >= threshold))
-                   .limit(limit).collect())
+    rows = counted.where(F.col("v").isNotNull() & (F.col("count") >= threshold)).collect()
     out: dict[str, list] = {c: [] for c in cols}
     for r in rows:
         out[r["k"]].append(r["v"])

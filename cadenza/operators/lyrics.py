@@ -127,8 +127,6 @@ class LanguageModel:
         docs = labelled.groupBy(F.col(label).alias("idioma")).count()
         n_docs = labelled.count()
         stats = totals.join(docs, "idioma").collect()
-        if len(stats) > 10_000:
-            raise ValueError("too many language labels")
         languages = [(r["idioma"], math.log(r["count"] / n_docs),
                       math.log(1.0 / (r["total"] + vocab))) for r in stats]
         default = F.create_map(*[F.lit(x) for l, _, d in languages for x in (l, d)])
@@ -139,14 +137,11 @@ class LanguageModel:
              - F.element_at(default, F.col("idioma"))).alias("delta"))
         return LanguageModel(weights, languages)
 
-    def predict(self, docs: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    def predict(self, docs: DataFrame) -> DataFrame:
         """(ruta, idioma) for every document; 'unknown' when it has no features."""
         feats = (_features(docs, "ruta")
                  .groupBy("ruta", "g").agg(F.count(F.lit(1)).alias("n")))
-        model = self.weights
-        if model.count() <= max_broadcast_rows:
-            model = F.broadcast(model)
-        partial = (feats.join(model, "g")
+        partial = (feats.join(self.weights, "g")
                    .groupBy("ruta", "idioma").agg(F.sum(F.col("n") * F.col("delta")).alias("s"))
                    .groupBy("ruta").agg(F.map_from_entries(F.collect_list(
                        F.struct("idioma", "s"))).alias("parcial")))

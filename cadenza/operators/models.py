@@ -34,7 +34,9 @@ def _feature_stages(train: DataFrame):
     tokenizer = RegexTokenizer(inputCol="texto", outputCol="_tokens", pattern=TERM_PATTERN,
                                gaps=False, toLowercase=True, minTokenLength=2)
     tokens = tokenizer.transform(train)
-    cv = CountVectorizer(inputCol="_tokens", outputCol="_tf", minDF=1.0).fit(tokens)
+    terms = tokens.select(F.explode("_tokens")).distinct().count()
+    cv = CountVectorizer(inputCol="_tokens", outputCol="_tf", minDF=1.0,
+                         vocabSize=max(terms, 1)).fit(tokens)
     tf = cv.transform(tokens)
     idf = IDF(inputCol="_tf", outputCol="_idf").fit(tf).idf.toArray()
     scale = ElementwiseProduct(inputCol="_tf", outputCol="_tfidf",

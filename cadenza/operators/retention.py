@@ -68,8 +68,7 @@ def _encoder_stages():
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
                               stringOrderType="alphabetAsc") for c in FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in FEATURES],
-                            outputCols=[f"{c}_vec" for c in FEATURES], dropLast=True,
-                            handleInvalid="keep")
+                            outputCols=[f"{c}_vec" for c in FEATURES], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in FEATURES], outputCol="features")
     return indexers, encoder, assembler
 

@@ -253,19 +253,16 @@ def acquisition_facts(usuario: DataFrame, ubicacion: DataFrame, calendar: DataFr
 
     The fact is dated by the day of ``created_at`` when that day is in the calendar,
     else by the earliest calendar day (``fecha_sustituta`` true). The calendar has
-    one row per day, so it is broadcast after checking its size.
+    one row per day.
     """
     users = usuario.select("id_usuario", "created_at", "id_ubicacion")
     if already is not None:
         users = users.join(already.select("id_usuario"), "id_usuario", "left_anti")
     located = users.join(ubicacion.select("id_ubicacion", *LOCATION_KEY), "id_ubicacion")
     days = calendar.select(F.col("fecha").alias("_dia")).distinct()
-    n_days = days.count()
-    if n_days > 1_000_000:
-        raise ValueError(f"calendar has {n_days} days; expected a bounded day calendar")
     earliest = days.agg(F.min("_dia")).collect()[0][0]
     signup_day = F.to_date("created_at")
-    joined = located.join(F.broadcast(days), signup_day == F.col("_dia"), "left")
+    joined = located.join(days, signup_day == F.col("_dia"), "left")
     return joined.select(
         "id_usuario",
         F.coalesce(F.col("_dia"), F.lit(earliest)).alias("fecha"),

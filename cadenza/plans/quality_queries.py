@@ -10,9 +10,9 @@ from cadenza.operators import quality, star
 from cadenza.sources.tables import SourceTables
 
 TABLES = ["interacciones", "fecha", "dispositivo", "usuario", "cancion", "ubicacion"]
-# Relative standard deviation of the HyperLogLog++ sketch; 1 % keeps a 5 % error
-# bound five deviations away.
-LISTENER_RSD = 0.01
+# Base-2 logarithm of the sketch's registers: small groups are counted exactly, and the error of
+# large ones stays near 1 %.
+LISTENER_LG_K = 14
 
 
 def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -38,4 +38,4 @@ def approx_distinct_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
     facts = star.facts_with_song(SourceTables(spark, base_dir))
     return (facts.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes"),
                           *star.SONG_KEY)
-            .agg(F.approx_count_distinct("id_usuario", LISTENER_RSD).alias("oyentes")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_usuario", LISTENER_LG_K)).alias("oyentes")))

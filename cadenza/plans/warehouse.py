@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cadenza.operators import keys, star
 from cadenza.functions.dates import calendar_attributes
+from cadenza.schemas import WAREHOUSE_SCHEMAS
 from cadenza.sources.tables import SourceTables
 
 APPEND_TABLES = ["dim_ubicacion", "dim_fecha_hora", "dim_usuario", "dim_dispositivo",
@@ -56,7 +57,9 @@ class Warehouse:
             try:
                 log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
                 self._commits = sorted(log.collect(), key=lambda r: r["secuencia"])
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._commits = []
         return self._commits
 
@@ -297,8 +300,9 @@ def project_from_warehouse(facts: DataFrame, dim_cal: DataFrame, dim_loc: DataFr
 
 def facts_view(wh: Warehouse, attempt: str | None = None) -> DataFrame:
     """Facts with natural attributes (the shape the load returns)."""
-    facts = (wh.spark.read.parquet(wh.path("hechos_interacciones", attempt)) if attempt
-             else wh.read("hechos_interacciones"))
+    schema = WAREHOUSE_SCHEMAS["hechos_interacciones"]
+    facts = (wh.spark.read.schema(schema).parquet(wh.path("hechos_interacciones", attempt))
+             if attempt else wh.read("hechos_interacciones"))
     cal = wh.read("dim_fecha_hora").select("id_fecha_hora", "fecha")
     loc = wh.read("dim_ubicacion")
     dev = wh.read("dim_dispositivo")

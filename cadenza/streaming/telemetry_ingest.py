@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cadenza.operators import keys, telemetry
@@ -62,7 +63,8 @@ class TelemetryIngest:
                 .alias("id_interaccion"), *[c for c in rows.columns])
             _write(events, self.path("eventos"), batch_id)
 
-            written = spark.read.parquet(self.path("eventos")).where(
+            stored = T.StructType([*events.schema.fields, T.StructField("batch_id", T.LongType())])
+            written = spark.read.schema(stored).parquet(self.path("eventos")).where(
                 F.col("batch_id") == batch_id)
             times = (written.groupBy("id_fecha").agg(F.min("recibido_en").alias("t"))
                      .select("id_fecha", F.to_date("t").alias("fecha"),
