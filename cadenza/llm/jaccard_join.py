@@ -176,15 +176,19 @@ def unresolved(similarity: np.ndarray, linked: np.ndarray, percent: int) -> np.n
 
 
 def region_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the texts of a region, found pivot by pivot."""
+    """Links that connect the texts of a region, found pivot by pivot; fewer than it has texts."""
     links, left = [], np.arange(len(nodes))
     sizes = np.array([len(s) for s in sets])
-    while len(left) > 1:
+    group = np.arange(len(nodes))
+    while len(np.unique(group[left])) > 1:
         pivot, left = left[0], left[1:]
         common = overlaps(sets[pivot], [sets[i] for i in left])
         union = sizes[pivot] + sizes[left] - common
         linked = 100 * common >= percent * union
-        links += [(int(nodes[i]), int(nodes[pivot])) for i in left[linked]]
+        joined, first = np.unique(group[left[linked]], return_index=True)
+        links += [(int(nodes[i]), int(nodes[pivot]))
+                  for i in left[linked][first[joined != group[pivot]]]]
+        group[np.isin(group, joined)] = group[pivot]
         open_ = unresolved(common / union, linked, percent)
         left = np.concatenate([left[open_ & ~linked], left[open_ & linked]])
     return links

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -145,3 +146,23 @@ def test_audit_finds_changed_missing_and_extra_records(spark):
     found = {tuple(r) for r in fixity.audit(one, other).collect()}
     assert found == {("a", 0, "changed"), ("a", 6_000_000, "missing"), ("c", 5, "extra")}
     assert fixity.audit(one, one).isEmpty()
+
+
+def test_region_links_are_fewer_than_its_texts_and_connect_the_same_groups():
+    draw = np.random.default_rng(5)
+    bases = [draw.integers(0, 1 << 40, 100) for _ in range(4)]
+    sets = [np.unique(np.concatenate([bases[i % 4][draw.random(100) < 0.93], bases[0][:10 * (i % 3)]]))
+            for i in range(120)]
+
+    def groups(links):
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [label[b] if x == label[a] else x for x in label]
+        return {frozenset(i for i, x in enumerate(label) if x == y) for y in label}
+
+    every = [(a, b) for a in range(len(sets)) for b in range(a)
+             if 5 * len(np.intersect1d(sets[a], sets[b])) >= 4 * len(np.union1d(sets[a], sets[b]))]
+    found = jaccard_join.region_links(np.arange(len(sets)), sets, 80)
+    assert set(found) | {(b, a) for a, b in found} <= set(every) | {(b, a) for a, b in every}
+    assert groups(found) == groups(every)
+    assert len(found) < len(sets) < len(every)
