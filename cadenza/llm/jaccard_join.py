@@ -159,12 +159,14 @@ def region_members(regions: DataFrame) -> DataFrame:
     return written(regions.join(sizes, "region"), "members")
 
 
-def overlaps(pivot: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of ``pivot`` with each other set."""
-    values = np.concatenate(others)
-    at = np.minimum(np.searchsorted(pivot, values), len(pivot) - 1)
-    starts = np.cumsum([0, *map(len, others[:-1])])
-    return np.add.reduceat((pivot[at] == values).astype(np.int64), starts)
+def overlaps(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pivot: int) -> np.ndarray:
+    """Size of the intersection of set ``pivot`` with each set.
+
+    ``codes`` holds all sets one after another, their shingles numbered from 0.
+    """
+    own = np.zeros(codes.max() + 1, np.int64)
+    own[codes[starts[pivot]:starts[pivot] + sizes[pivot]]] = 1
+    return np.add.reduceat(own[codes], starts)
 
 
 def unresolved(similarity: np.ndarray, linked: np.ndarray, percent: int) -> np.ndarray:
@@ -179,10 +181,12 @@ def region_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
     """Links that connect the texts of a region, found pivot by pivot; fewer than it has texts."""
     links, left = [], np.arange(len(nodes))
     sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     group = np.arange(len(nodes))
     while len(np.unique(group[left])) > 1:
         pivot, left = left[0], left[1:]
-        common = overlaps(sets[pivot], [sets[i] for i in left])
+        common = overlaps(codes, starts, sizes, pivot)[left]
         union = sizes[pivot] + sizes[left] - common
         linked = 100 * common >= percent * union
         joined, first = np.unique(group[left[linked]], return_index=True)
