@@ -75,12 +75,20 @@ def retention_scores(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAUL
 
 def retention_report(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
-    """Score every signed-up user, write the report CSV, and return the report."""
+    """Score every signed-up user and return the report.
+
+    Written as CSV to ``out_dir``, all from one fitted model: the report in ``reporte``, the
+    coefficients in ``coeficientes`` and the users per marketing action in ``acciones``.
+    """
     run = RetentionRun(spark, base_dir, as_of)
-    reported = rt.report(rt.scores(run.model, run.labelled))
-    path = f"{out_dir or fresh_dir(spark, 'retention-report')}/reporte"
-    files.write_report_csv(reported, path)
-    return files.read_report_csv(spark, path, reported.schema)
+    out_dir = out_dir or fresh_dir(spark, "retention-report")
+    path = f"{out_dir}/reporte"
+    scored = rt.report(rt.scores(run.model, run.labelled))
+    files.write_report_csv(scored, path)
+    reported = files.read_report_csv(spark, path, scored.schema)
+    files.write_report_csv(rt.coefficient_report(spark, run.model), f"{out_dir}/coeficientes")
+    files.write_report_csv(rt.action_distribution(reported), f"{out_dir}/acciones")
+    return reported
 
 
 def action_distribution(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF

@@ -17,6 +17,8 @@ from cadenza.functions.dates import calendar_attributes
 from cadenza.operators import friction as fr
 from cadenza.operators import keys
 from cadenza.operators import star
+from cadenza.session import fresh_dir
+from cadenza.sources import files
 from cadenza.sources.tables import SourceTables
 
 # Default load date: the day after the event history ends.
@@ -142,12 +144,19 @@ def segment_skip_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return fr.segment_skip_rates(skip_flags(spark, base_dir))
 
 
-def friction_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fr.friction_report(star.facts_with_song(_src(spark, base_dir)))
+def friction_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Skip rates by segment; also written as CSV to ``out_dir``: all segments in ``reporte``,
+    those that listeners skip unusually often in ``puntos_friccion``, worst first."""
+    own_dir = fresh_dir(spark, "friction-report")
+    out_dir = out_dir or own_dir
+    report = fr.friction_report(star.facts_with_song(_src(spark, base_dir))).checkpoint()
+    files.write_report_csv(report, f"{out_dir}/reporte")
+    files.write_report_csv(fr.friction_points(report), f"{out_dir}/puntos_friccion")
+    return report
 
 
 def friction_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fr.friction_points(friction_report(spark, base_dir))
+    return fr.friction_points(fr.friction_report(star.facts_with_song(_src(spark, base_dir))))
 
 
 # ------------------------------------------------------------- reference SQL (DuckDB)
