@@ -8,6 +8,8 @@ the load date have defaults a caller can override.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from cadenza.functions.dates import calendar_attributes
 from cadenza.operators import friction as fr
 from cadenza.operators import keys
 from cadenza.operators import star
+from cadenza.plans.warehouse import Warehouse
 from cadenza.session import fresh_dir
 from cadenza.sources import files
 from cadenza.sources.tables import SourceTables
@@ -68,32 +71,58 @@ def latest_events(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------- dimensions and maps
 
-def location_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+# With ``root``, the folder of a warehouse, a dimension keeps the members and keys that the
+# warehouse has, and its new members are added there. Without it, keys count from 1.
+
+def _dimension(spark: SparkSession, root: str | None, table: str,
+               new_members: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    if root is None:
+        return new_members(None)
+    warehouse = Warehouse(spark, root)
+    attempt = uuid.uuid4().hex
+    warehouse.write(new_members(warehouse.read(table)), table, attempt)
+    warehouse.commit(attempt, None, None, [table])
+    return warehouse.read(table)
+
+
+def location_dimension(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     members = star.location_members(_src(spark, base_dir).ubicacion)
-    return keys.insert_missing(None, members, star.LOCATION_KEY, "id_ubicacion")
+    return _dimension(spark, root, "dim_ubicacion", lambda existing: keys.insert_missing(
+        existing, members, star.LOCATION_KEY, "id_ubicacion"))
 
 
-def calendar_dimension(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF
-                       ) -> DataFrame:
+def calendar_dimension(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                       root: str | None = None) -> DataFrame:
     days = star.calendar_days(_src(spark, base_dir).fecha, as_of)
-    numbered = keys.insert_missing(None, days, ["fecha"], "id_fecha_hora")
-    return numbered.select("id_fecha_hora", "fecha", *calendar_attributes("fecha"))
+    return _dimension(spark, root, "dim_fecha_hora", lambda existing: keys.insert_missing(
+        existing, days, ["fecha"], "id_fecha_hora").select(
+            "id_fecha_hora", "fecha", *calendar_attributes("fecha")))
 
 
-def user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return star.user_members(_src(spark, base_dir).usuario)
+def user_dimension(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Signed-up users; one that the warehouse has already keeps its first version."""
+    members = star.user_members(_src(spark, base_dir).usuario)
+    return _dimension(spark, root, "dim_usuario", lambda existing: members if existing is None
+                      else members.join(existing.select("id_usuario"), "id_usuario", "left_anti"))
 
 
-def device_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+def device_dimension(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     members = star.device_members(_src(spark, base_dir).dispositivo)
-    return keys.insert_missing(None, members, star.DEVICE_KEY, "id_dispositivo")
+    return _dimension(spark, root, "dim_dispositivo", lambda existing: keys.insert_missing(
+        existing, members, star.DEVICE_KEY, "id_dispositivo"))
 
 
-def song_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+def song_dimension(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Songs with the number of source songs behind each, 0 for one that has left the sources."""
     s = _src(spark, base_dir)
     members = star.song_members(s.cancion, s.usuario)
-    numbered = keys.insert_missing(None, members, star.SONG_KEY, "id_cancion")
-    return numbered.select("id_cancion", *star.SONG_KEY, "n_canciones_origen")
+    if root is None:
+        return keys.insert_missing(None, members, star.SONG_KEY, "id_cancion").select(
+            "id_cancion", *star.SONG_KEY, "n_canciones_origen")
+    songs = _dimension(spark, root, "dim_cancion", lambda existing: keys.insert_missing(
+        existing, members.drop("n_canciones_origen"), star.SONG_KEY, "id_cancion"))
+    return keys.attach_id(songs, members, star.SONG_KEY, "n_canciones_origen", how="left").fillna(
+        0, ["n_canciones_origen"])
 
 
 def date_key_map(spark: SparkSession, base_dir: str) -> DataFrame:

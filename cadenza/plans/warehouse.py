@@ -67,7 +67,7 @@ class Warehouse:
         marks = [r["max_id"] for r in self.commits() if r["max_id"] is not None]
         return max(marks) if marks else None
 
-    def commit(self, attempt: str, as_of: dt.date, max_id: int | None, tables: list[str]):
+    def commit(self, attempt: str, as_of: dt.date | None, max_id: int | None, tables: list[str]):
         seq = len(self.commits()) + 1
         rec = self.spark.createDataFrame(
             [(seq, attempt, as_of, max_id, tables, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
