@@ -2,15 +2,17 @@
 
 Every source has a queue of documents. Window after window, each queue in turn earns tokens by
 its target share and sends whole documents while it is in credit. A document that overshoots
-leaves a debt, which later windows settle. The corpus is packed in shards side by side: each
-starts with the credit that the shards before it leave, known from their token counts, and at
-their exact end, so sequences run on across shards and only the last one needs padding.
+leaves a debt, which later windows settle. The corpus is packed in shards side by side. A document
+goes to the shard in which its queue gets to it, so that every shard holds the target mixture.
+Each shard starts at the exact end of the one before it, so sequences run on across shards and
+only the last one needs padding.
 """
 
 from __future__ import annotations
 
 import math
-from collections import deque
+from collections import defaultdict, deque
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,10 +21,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from cadenza.llm.staging import prepare_python, written
+from cadenza.llm.staging import BROADCAST_ROWS, prepare_python, written
 
 # Tokens after which the mixture should match its target, and tokens packed by one task.
 WINDOW_TOKENS = 64 * 2048
@@ -67,40 +70,72 @@ def piece_ids(vocabulary_path: str) -> PieceIds:
     return PieceIds(vocabulary_path)
 
 
-def token_ids(text: Column, vocabulary_path: str, separator: int) -> Column:
-    """The ids of whole texts, each followed by ``separator``, with their number."""
-    @F.arrow_udf("n long, ids binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        table = piece_ids(vocabulary_path)
-        end = table.packed([separator])
-        ids = [table.encode(text) + end for text in texts.to_pylist()]
-        width = table.kind().itemsize
-        return pa.StructArray.from_arrays(
-            [pa.array([len(i) // width for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-            ["n", "ids"])
-
-    return encoded(text)
+def token_ids(docs: DataFrame, vocabulary_path: str, separator: int) -> DataFrame:
+    """``docs`` (id, row, source, text) with the ids of each text, followed by ``separator``.
 
+    ``n`` is their number and ``before`` that of the same source earlier in the partition.
+    """
+    kept = docs.drop("text")
+    names = kept.columns
+    schema = StructType(kept.schema.fields).add("before", LongType()).add("n", LongType()).add(
+        "ids", BinaryType())
 
-def openings(tokens: DataFrame, mixture: dict[str, float] | None) -> DataFrame:
-    """For each shard its first position, and each source's share and credit at its start."""
-    sums = written(tokens.groupBy("shard", "source").agg(F.sum("n").alias("n")), "shard-tokens")
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.groupBy("shard").agg(F.sum("n").alias("n")).select(
-        "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("position"))
-    totals = sums.groupBy("source").agg(F.sum("n").alias("weight"))
-    if mixture:
-        weights = F.create_map(*[F.lit(x) for pair in mixture.items() for x in pair])
-        totals = totals.withColumn("weight", F.coalesce(weights[F.col("source")], F.lit(0.0)))
-    whole = totals.agg(F.sum("weight").alias("whole"))
-    shares = totals.join(F.broadcast(whole)).select(
-        "source", F.coalesce(F.try_divide("weight", "whole"), F.lit(0.0)).alias("share"))
-    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(
-        Window.unboundedPreceding, -1)
-    sent = sums.withColumn("sent", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    return sent.join(shares, "source").join(starts, "shard").select(
-        "shard", "source", "position", "share",
-        (F.col("share") * F.col("position") - F.col("sent")).alias("credit"))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = piece_ids(vocabulary_path)
+        end, width = table.packed([separator]), table.kind().itemsize
+        sent = defaultdict(int)
+        for batch in batches:
+            ids = [table.encode(text) + end for text in batch.column("text").to_pylist()]
+            sizes, before = [len(i) // width for i in ids], []
+            for source, size in zip(batch.column("source").to_pylist(), sizes):
+                before.append(sent[source])
+                sent[source] += size
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(name) for name in names], pa.array(before, pa.int64()),
+                 pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
+                [*names, "before", "n", "ids"])
+
+    return docs.mapInArrow(encoded, schema)
+
+
+def dealt(tokens: DataFrame, mixture: dict[str, float] | None) -> DataFrame:
+    """``tokens`` with their ``shard``, the tokens it sends before their turn (``wait``) and the
+    ``weight`` of their source.
+
+    The turn of a document follows from the tokens of its source before it. Sources that
+    ``mixture`` gives no weight come after all others, each weighing what it holds.
+    """
+    tokens = tokens.withColumn("part", F.shiftright("row", 33))
+    sums = written(tokens.groupBy("part", "source").agg(F.sum("n").alias("n")), "source-tokens")
+    weights = {name: float(weight) for name, weight in (mixture or {}).items() if weight > 0}
+    held = dict(sums.where(F.col("source").isin(list(weights))).groupBy("source").agg(
+        F.sum("n")).collect())
+    rest = (sums.agg(F.sum("n")).first()[0] or 0) - sum(held.values())
+    queue = Window.partitionBy("source")
+    earlier = queue.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    queues = sums.select("part", "source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(
+        "earlier"), F.sum("n").over(queue).alias("held"))
+    few = sums.count() <= BROADCAST_ROWS
+    # Each source's turns are shifted by a part of a document, so that small sources spread out.
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    place = F.col("earlier") + F.col("before") + shift * F.col("n")
+    turn = math.ceil(sum(held.values()) / SHARD_TOKENS) * SHARD_TOKENS + place * rest / F.col("held")
+    weight = F.col("held").cast("double")
+    if held:
+        # When a source with a weight runs out, the turns of the others come sooner.
+        ends = F.array(*[F.struct(F.lit(weights[name]).alias("weight"), F.lit(n).alias("held"))
+                         for name, n in held.items()])
+        given = F.create_map(*[F.lit(x) for name in held for x in (name, weights[name])])
+        weighted = F.col("source").isin(list(held))
+        sent = F.aggregate(ends, F.lit(0.0), lambda total, end: total + F.least(
+            F.col("time") * end["weight"], end["held"].cast("double")))
+        weight = F.coalesce(given[F.col("source")], weight)
+        turn = F.when(weighted, sent).otherwise(turn)
+    return tokens.join(F.broadcast(queues) if few else queues, ["part", "source"]).withColumn(
+        "weight", weight).withColumn("time", place / F.col("weight")).withColumn(
+        "turn", turn).withColumn("shard", F.floor(F.col("turn") / SHARD_TOKENS)).select(
+        "id", "row", "source", "n", "ids", "shard", "weight",
+        (F.col("turn") - F.col("shard") * SHARD_TOKENS).alias("wait"))
 
 
 def round_robin(sizes: np.ndarray, sources: np.ndarray, shares: dict[str, float],
@@ -123,12 +158,16 @@ def round_robin(sizes: np.ndarray, sources: np.ndarray, shares: dict[str, float]
     return order
 
 
-def pieces_of(docs: pd.DataFrame, opening: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Lay the documents of a shard end to end and cut them where sequences end."""
-    shares = dict(zip(opening["source"], opening["share"]))
-    credits = dict(zip(opening["source"], opening["credit"]))
+def pieces_of(docs: pd.DataFrame, at: int, length: int) -> pd.DataFrame:
+    """Lay the documents of a shard end to end from position ``at``; cut where sequences end.
+
+    A queue starts with the debt that it settles until the turn of its first document.
+    """
+    first = docs.drop_duplicates("source")
+    share = first["weight"] / first["weight"].sum()
+    shares = dict(zip(first["source"], share))
+    credits = dict(zip(first["source"], -first["wait"] * share))
     sizes = docs["n"].to_numpy()
-    at = int(opening["position"].iloc[0])
     rows = []
     for number in round_robin(sizes, docs["source"].to_numpy(), shares, credits):
         size, packed = int(sizes[number]), docs["ids"].iat[number]
@@ -149,26 +188,26 @@ def pack(docs: DataFrame, vocabulary_path: str, length: int = 2048, separator: i
     """Pieces of documents in sequences of ``length`` tokens, with their ids (32-bit numbers).
 
     ``mixture`` gives the sources' weights; by default each weighs what it holds. When a source
-    runs out, the others go on. Every token lies in exactly one piece. A null text is empty and
-    takes one separator; rows without a source share a queue; rows that repeat an id are
-    documents of their own. No rows give no sequences. Columns other than those named are
-    ignored.
+    runs out, the others go on; sources without a weight come last. Every token lies in exactly
+    one piece. A null text is empty and takes one separator; rows without a source share a queue;
+    rows that repeat an id are documents of their own. No rows give no sequences. Columns other
+    than those named are ignored.
     """
     prepare_python(docs.sparkSession)
-    encoded = token_ids(F.coalesce(F.col(text_col), F.lit("")), vocabulary_path, separator)
-    tokens = written(docs.select(
+    tokens = dealt(written(token_ids(docs.select(
         F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-        encoded.alias("t")).select("id", "row", "source", "t.*"), "token-ids")
-    total = tokens.agg(F.sum("n")).first()[0] or 0
-    shards = max(1, math.ceil(total / SHARD_TOKENS))
-    tokens = tokens.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    start = openings(tokens, mixture)
+        F.coalesce(F.col(text_col), F.lit("")).alias("text")), vocabulary_path, separator),
+        "token-ids"), mixture)
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    sums = written(tokens.groupBy("shard").agg(F.sum("n").alias("n")), "shard-tokens")
+    start = sums.select(
+        "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("position"))
     id_type = dict(tokens.dtypes)["id"]
 
     def packed(shard_docs: pd.DataFrame, opening: pd.DataFrame) -> pd.DataFrame:
         shard_docs = shard_docs.sort_values("row", ignore_index=True)
-        pieces = pieces_of(shard_docs, opening, length)
+        pieces = pieces_of(shard_docs, int(opening["position"].iloc[0]), length)
         pieces.insert(0, "id", pieces["row"].map(shard_docs.set_index("row")["id"]))
         return pieces.drop(columns="row")
 

@@ -103,6 +103,20 @@ def test_packing_places_every_token_once(spark, monkeypatch):
     assert packing.pack(table(spark, []), path).count() == 0
 
 
+@pytest.mark.parametrize("mixture, wanted", [(None, 0.75), ({"a": 1, "b": 1}, 0.5)])
+def test_packing_keeps_the_mixture_across_shards(spark, monkeypatch, mixture, wanted):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1_000)
+    docs = spark.createDataFrame([(i, "a b c d e f g h i", "b" if i % 4 == 0 else "a")
+                                  for i in range(4_000)], "doc_id long, text string, source string")
+    rows = packing.pack(docs, vocabulary("word_bpe_49k.json"), length=1_000, mixture=mixture).join(
+        docs, "doc_id").groupBy("sequence_id").agg(
+        (F.sum(F.when(F.col("source") == "a", F.col("length")).otherwise(0)) / F.sum("length")).alias(
+            "share")).orderBy("sequence_id").collect()
+    assert len(rows) == 40
+    assert all(abs(r["share"] - wanted) < 0.1 for r in rows[:19])
+    assert all(r["share"] > 0.95 for r in rows[21:]) == (mixture is not None)
+
+
 def test_secrets_shared_by_many_owners_are_copied(spark):
     # All credentials here are made up for the test.
     rows = [(i, "see password = abcdef1 ok", f"owner{i}") for i in range(3)]
