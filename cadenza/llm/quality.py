@@ -1,6 +1,6 @@
-"""Text quality as an ordinal grade: a cumulative-link regression on hashed words.
+"""Text quality as an ordinal grade: a cumulative-link regression on hashed words and word stems.
 
-All grades share one weight per hashed word; ordered thresholds cut the score of a text into
+All grades share one weight per hashed feature; ordered thresholds cut the score of a text into
 grades. The model gives the expected grade and the probability of reaching a wanted grade, by
 which texts are selected.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,11 @@ from cadenza.llm.staging import prepare_python
 BUCKETS = 1 << 18
 TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
 
+# Lengths in bytes of the word beginnings that count as stems, and the shares of a text's tokens
+# that a repeated stem can reach. Each share reached is a feature of its own.
+STEM_LENGTHS = (5, 6, 7, 8)
+STEM_SHARES = (0.0025, 0.005, 0.01)
+
 
 @dataclass
 class GradeModel:
@@ -35,16 +41,37 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -40, 40)))
 
 
+def repeated_stems(counts: Counter, total: int) -> set[bytes]:
+    """The stems that a text repeats, with each share of its tokens that they reach."""
+    found = set()
+    for length in STEM_LENGTHS:
+        stems = Counter()
+        for token, n in counts.items():
+            if len(token) >= length:
+                stems[token[:length]] += n
+        for stem, n in stems.items():
+            if n > 1:
+                found.update(b"\0%d " % i + stem for i, share in enumerate(STEM_SHARES)
+                             if n >= share * total)
+    return found
+
+
 def hashed_words(text: bytes | None) -> np.ndarray:
-    """Buckets of the distinct tokens of a text, and of coarse shares of its odd ones."""
+    """Buckets of the distinct tokens of a text, of its repeated stems and of its odd tokens.
+
+    Every sixteenth of the tokens that are odd adds a feature, so texts with many odd tokens
+    share the weights of those with few.
+    """
     tokens = TOKEN.findall(text) if text else []
-    distinct = set(map(bytes.lower, tokens))
+    counts = Counter(map(bytes.lower, tokens))
+    features = set(counts)
     if tokens:
+        features |= repeated_stems(counts, len(tokens))
         for name, odd in ((b"\0symbols", sum(not t[:1].isalnum() and t[0] < 128 for t in tokens)),
                           (b"\0capitals", sum(t.isupper() and len(t) > 1 for t in tokens)),
-                          (b"\0distinct", len(distinct))):
-            distinct.add(name + b"%d" % (8 * odd // len(tokens)))
-    found = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % BUCKETS
+                          (b"\0repeated", len(tokens) - len(counts))):
+            features.update(name + b"%d" % i for i in range(16 * odd // len(tokens)))
+    found = np.fromiter(map(zlib.crc32, features), np.int64, len(features)) % BUCKETS
     return np.unique(found)
 
 
@@ -53,7 +80,7 @@ def train_grades(rated: DataFrame, max_rows: int = 12_000, min_rows: int = 5, st
                  text_col: str = "text", grade_col: str = "grade") -> GradeModel:
     """Fit on about ``max_rows`` rated rows, chosen by a hash of the id; null grades are skipped.
 
-    The bound keeps the fit small however many rows are rated. Words found in fewer than
+    The bound keeps the fit small however many rows are rated. Features found in fewer than
     ``min_rows`` of them keep weight 0, since they would only tell the texts apart. Needs two
     grades or more.
     """

@@ -150,6 +150,19 @@ def test_grades_rank_unseen_texts(spark):
         quality.train_grades(rated.where("grade = 1"))
 
 
+def test_grades_see_stems_that_a_text_repeats(spark):
+    # Made-up words: all differ, and only bad texts repeat a stem.
+    def text(i, stem):
+        return " ".join([f"{stem}{i}x{k}" for k in range(3)] + [f"w{i}x{k}" for k in range(30)])
+
+    texts = [text(i, "grömli" if i % 2 else f"{i}") for i in range(60)]
+    rated = table(spark, texts).withColumn("grade", (1 - F.col("doc_id") % 2).cast("int"))
+    docs = table(spark, [text(100, "grömli"), text(101, "101")])
+    model = quality.train_grades(rated)
+    chance = {r["doc_id"]: r["p_wanted"] for r in quality.predict_grades(docs, model, 1).collect()}
+    assert chance[0] < 0.5 < chance[1]
+
+
 def test_audit_finds_changed_missing_and_extra_records(spark):
     rows = [("a", i * 3_000_000, f"record {i}") for i in range(12)] + [("b", 0, None)]
     schema = "archive string, offset long, record string"
