@@ -66,17 +66,21 @@ def hash_tree(records: DataFrame, name: str) -> list[DataFrame]:
 
 def differing(left: DataFrame, right: DataFrame) -> DataFrame:
     """Nodes that differ, with the hash of each side; null where a side lacks the node."""
-    one = left.withColumnRenamed("hash", "left_hash")
-    other = right.withColumnRenamed("hash", "right_hash")
-    return one.join(other, ["archive", "offset"], "full").where(
-        ~F.col("left_hash").eqNullSafe(F.col("right_hash")))
+    one, other = [nodes.select([F.col(c).alias(f"{side}_{c}") for c in ("archive", "offset", "hash")])
+                  for side, nodes in (("left", left), ("right", right))]
+    archive, offset, same_hash = [F.col(f"left_{c}").eqNullSafe(F.col(f"right_{c}"))
+                                  for c in ("archive", "offset", "hash")]
+    return one.join(other, archive & offset, "full").where(~same_hash).select(
+        F.coalesce("left_archive", "right_archive").alias("archive"),
+        F.coalesce("left_offset", "right_offset").alias("offset"), "left_hash", "right_hash")
 
 
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which two replicas differ: ``archive``, ``offset`` and ``fault``.
 
     Both tables have ``archive``, ``offset`` and ``record``. The fault is ``changed``,
-    ``missing`` (from the replica) or ``extra``. Null records hash alike; other columns are
+    ``missing`` (from the replica) or ``extra``. Null records hash alike; records without an
+    archive or an offset are compared as those of one more archive or offset; other columns are
     ignored; two empty tables agree.
     """
     one, other = hash_tree(primary, "primary"), hash_tree(replica, "replica")
@@ -88,9 +92,11 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     found = differing(one[-1], other[-1])
     for level in range(len(one) - 2, -1, -1):
         width = LEAF_RANGE * FANOUT ** level
-        branch = found.select("archive", F.col("offset").alias("branch")).distinct()
+        branch = found.select(F.col("archive").alias("branch_archive"),
+                              F.col("offset").alias("branch")).distinct()
         inside = F.floor(F.col("offset") / width) * width
-        found = differing(*[side[level].withColumn("branch", inside).join(
-            branch, ["archive", "branch"], "left_semi").drop("branch") for side in (one, other)])
+        below = (F.col("archive").eqNullSafe(F.col("branch_archive"))
+                 & inside.eqNullSafe(F.col("branch")))
+        found = differing(*[side[level].join(branch, below, "left_semi") for side in (one, other)])
     return found.select("archive", "offset", F.when(F.col("right_hash").isNull(), "missing").when(
         F.col("left_hash").isNull(), "extra").otherwise("changed").alias("fault"))

@@ -175,6 +175,15 @@ def test_audit_finds_changed_missing_and_extra_records(spark):
     assert fixity.audit(one, one).isEmpty()
 
 
+def test_audit_compares_records_without_archive_or_offset(spark):
+    schema = "archive string, offset long, record string"
+    one = spark.createDataFrame([(None, 0, "a"), (None, 3_000_000, "b"), ("a", None, "c")], schema)
+    other = spark.createDataFrame([(None, 0, "a"), (None, 3_000_000, "X"), ("a", None, "X")], schema)
+    found = {tuple(r) for r in fixity.audit(one, other).collect()}
+    assert found == {(None, 3_000_000, "changed"), ("a", None, "changed")}
+    assert fixity.audit(one, one).isEmpty()
+
+
 def test_region_links_are_fewer_than_its_texts_and_connect_the_same_groups():
     draw = np.random.default_rng(5)
     bases = [draw.integers(0, 1 << 40, 100) for _ in range(4)]
