@@ -31,8 +31,8 @@ ASSIGNED = Kind("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\
                 r"([A-Za-z0-9+/_.=-]+)", 2, 6)
 ACCESS_KEY = Kind("access", r"AKIA[A-Z0-9]{16,}", 0, 20)
 HEX = Kind("hex", r"[0-9a-f]{24,}", 0, 24)
-OPAQUE = Kind("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[a-z0-9_-]{0,40}[A-Z])"
-              r"(?=[A-Z0-9_-]{0,40}[a-z])[A-Za-z0-9_-]{20,}", 0, 20)
+OPAQUE = Kind("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])"
+              r"(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{20,}", 0, 20)
 PATTERN_KINDS = [ASSIGNED, ACCESS_KEY, HEX]
 KINDS = [*PATTERN_KINDS, OPAQUE]
 

@@ -129,6 +129,13 @@ def test_secrets_shared_by_many_owners_are_copied(spark):
                      3: [(2, 16, False)], 4: [], 5: [(2, 24, False)]}
 
 
+def test_opaque_secrets_may_start_with_a_long_run_of_one_kind(spark):
+    # All credentials here are made up for the test.
+    secrets = ["q" * 50 + "7K", "Q" * 50 + "7k", "7" * 50 + "kQ"]
+    found = secret_scan.find_secrets(table(spark, [*secrets, "q" * 60])).collect()
+    assert {r["doc_id"]: len(r["secrets"]) for r in found} == {0: 1, 1: 1, 2: 1, 3: 0}
+
+
 def test_licences_need_their_whole_phrase(spark):
     docs = table(spark, ["Under the MIT License, or the Apache License 2.0", "license mit", None,
                          "GNU General Public License, version 3"])
