@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (decontamination, exact_dedup, jaccard_join, language_id, licence_scan,
-                         packing, quality, secret_scan, token_counts)
+from cadenza.llm import (bpe_codec, decontamination, exact_dedup, jaccard_join, language_id,
+                         licence_scan, packing, quality, secret_scan, token_counts)
 from cadenza.sources.tables import table_path
 
 
@@ -36,6 +36,16 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                                      tokenizer_file("byte_bpe_50k.json"), limit=1024)
 
 
+def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoded = bpe_codec.encode(documents(spark, base_dir).select("doc_id", "text"), path)
+    decoded = bpe_codec.decode(encoded, path, text_col="decoded")
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document the copy that stays, and how many copies there are."""
     return exact_dedup.find_copies(documents(spark, base_dir)).select(
