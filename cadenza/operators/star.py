@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import calendar_attributes
 from cadenza.operators.joins import hot_keys, lookup_join
+from cadenza.operators.keys import attach_id
 
 SENTINEL_USER = ("SYSTEM_DSS", "Motor de Simulación DSS", 0, "N/A", "sistema")
 SENTINEL_DEVICE = ("Agregado", "N/A", "N/A")
@@ -224,6 +225,14 @@ def facts_with_song(src, skew_share: float = 0.01) -> DataFrame:
     return accepted_facts(resolved, extra=SONG_KEY)
 
 
+def representative_songs(cancion: DataFrame, usuario: DataFrame) -> DataFrame:
+    """Every source song with a known author and the smallest id among its identical ones."""
+    songs = songs_with_author(cancion, usuario)
+    members = songs.groupBy(*SONG_KEY).agg(F.min("id_cancion").alias("id_cancion"))
+    return attach_id(songs.withColumnRenamed("id_cancion", "id_cancion_origen"), members, SONG_KEY,
+                     "id_cancion").select("id_cancion_origen", "id_cancion")
+
+
 def event_flags(events: DataFrame) -> DataFrame:
     """Flags derived from the event type (exact text) next to the stored booleans."""
     def derived(value):

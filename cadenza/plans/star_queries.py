@@ -21,7 +21,7 @@ from cadenza.operators import keys
 from cadenza.operators import star
 from cadenza.plans.warehouse import Warehouse
 from cadenza.session import fresh_dir
-from cadenza.sources import files
+from cadenza.sources import files, pages
 from cadenza.sources.tables import SourceTables
 
 # Default load date: the day after the event history ends.
@@ -69,6 +69,16 @@ def latest_events(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("posicion"), *ev.columns)
 
 
+def event_pages(spark: SparkSession, base_dir: str, size: int = 500_000,
+                folder: str | None = None) -> DataFrame:
+    """All events in id order, written as pages of ``size`` rows that can be read alone."""
+    events = _src(spark, base_dir).interacciones
+    folder = folder or fresh_dir(spark, "event_pages")
+    pages.write_pages(events, "id_interaccion", size, folder, page="pagina", position="posicion")
+    return pages.read_pages(spark, folder).select(
+        "id_interaccion", "pagina", "posicion", *events.columns[1:])
+
+
 # ------------------------------------------------------------- dimensions and maps
 
 # With ``root``, the folder of a warehouse, a dimension keeps the members and keys that the

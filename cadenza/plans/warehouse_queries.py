@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import marts as mt
 from cadenza.operators import star
+from cadenza.operators.cube import cube
 from cadenza.plans import star_queries as sq
 from cadenza.plans import warehouse as whl
 from cadenza.plans.star_queries import DEFAULT_AS_OF
@@ -140,6 +141,16 @@ def scenario_mart(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
     return mt.scenario_mart(_projection_rows(SourceTables(spark, base_dir), as_of))
 
 
+def listening_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plays, listeners, seconds and likes at every level of time, place and genre."""
+    facts = star.facts_with_song(SourceTables(spark, base_dir)).select(
+        F.year("fecha").alias("anio"), F.quarter("fecha").alias("trimestre"),
+        F.month("fecha").alias("mes"), "continente", "pais", "genero", "id_usuario",
+        F.col("tiempo_reproduccion").alias("segundos"), F.col("dio_like").alias("likes"))
+    return cube(facts, [["anio", "trimestre", "mes"], ["continente", "pais"], ["genero"]],
+                "id_usuario", ["segundos", "likes"], "reproducciones", "oyentes")
+
+
 def mart_reconciliation(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF
                         ) -> DataFrame:
     src = SourceTables(spark, base_dir)
@@ -152,7 +163,7 @@ def mart_reconciliation(spark: SparkSession, base_dir: str, as_of: dt.date = DEF
 
 # ------------------------------------------------------------- reference SQL (DuckDB)
 
-CONTENT_MART_SQL = sq.INTERACTION_FACTS_SQL.replace(
+_FACTS_WITH_SONG_SQL = sq.INTERACTION_FACTS_SQL.replace(
     "SELECT id_interaccion, fecha, id_usuario", "SELECT id_interaccion, tema, genero, idioma, "
     "duracion, id_autor, fecha, id_usuario", 1)
 CONTENT_MART_SQL = """
@@ -163,7 +174,7 @@ SELECT year(fecha) AS anio, quarter(fecha) AS trimestre, month(fecha) AS mes, co
        CAST(SUM(dio_like) AS BIGINT) AS total_likes,
        CAST(SUM(dio_dislike) AS BIGINT) AS total_dislikes,
        CAST(SUM(descargada) AS BIGINT) AS total_descargas
-FROM (""" + CONTENT_MART_SQL + """) GROUP BY ALL
+FROM (""" + _FACTS_WITH_SONG_SQL + """) GROUP BY ALL
 """
 
 _WEEKDAY_SQL = ("(['Domingo','Lunes','Martes','Miércoles','Jueves','Viernes','Sábado'])"
@@ -179,6 +190,15 @@ FROM (""" + sq.ACQUISITION_FACTS_SQL + """) a JOIN usuario u ON a.id_usuario = u
 GROUP BY ALL
 """
 
+LISTENING_CUBE_SQL = """
+SELECT anio, trimestre, mes, continente, pais, genero, COUNT(*) AS reproducciones,
+       COUNT(DISTINCT id_usuario) AS oyentes, CAST(SUM(tiempo_reproduccion) AS BIGINT) AS segundos,
+       CAST(SUM(dio_like) AS BIGINT) AS likes
+FROM (SELECT *, year(fecha) AS anio, quarter(fecha) AS trimestre, month(fecha) AS mes
+      FROM (""" + _FACTS_WITH_SONG_SQL + """))
+GROUP BY ROLLUP (anio, trimestre, mes), ROLLUP (continente, pais), ROLLUP (genero)
+"""
+
 SCENARIO_MART_SQL = """
 SELECT nombre_escenario, year(fecha) AS anio, quarter(fecha) AS trimestre, continente, pais,
        metodo_proyeccion, 'sistema' AS tipo_membresia,

@@ -19,6 +19,7 @@ CASES = {
     "acquisition_facts": (sq.acquisition_facts, sq.ACQUISITION_FACTS_SQL),
     "scenario_projection": (sq.scenario_projection, sq.SCENARIO_PROJECTION_SQL),
     "content_mart": (wq.content_mart, wq.CONTENT_MART_SQL),
+    "listening_cube": (wq.listening_cube, wq.LISTENING_CUBE_SQL),
     "acquisition_mart": (wq.acquisition_mart, wq.ACQUISITION_MART_SQL),
 }
 
