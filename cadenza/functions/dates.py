@@ -31,6 +31,8 @@ def parse_signup_timestamp(c, fallback) -> Column:
     plain = F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss"))
     iso_shape = v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
     iso = F.when(iso_shape, F.try_to_timestamp(v))
+    zoned = v.rlike(r":[0-9]{2}.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    iso = F.when(zoned, F.to_utc_timestamp(iso, F.current_timezone())).otherwise(iso)
     parsed = F.coalesce(plain, iso).cast("timestamp_ntz")
     return F.coalesce(parsed, _col(fallback).cast("timestamp_ntz"))
 

@@ -6,6 +6,7 @@ helpers here cover those gaps with regular expressions and a ``translate`` table
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -43,22 +44,39 @@ def has_text(c) -> Column:
 
 @lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
-    """Characters whose canonical decomposition is one base letter plus marks.
+    """Characters whose canonical decomposition is one base character plus marks.
 
-    Built from the Unicode database for the Latin, Greek and Cyrillic blocks, so
-    ``translate`` can do in one pass what NFD plus mark removal does.
+    Built from the Unicode database, so ``translate`` can do in one pass what NFD plus mark
+    removal does. Only Korean syllables have several base characters.
     """
     src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x0370, 0x0500)) + list(range(0x1E00, 0x1F00)):
+    for cp in range(0xC0, sys.maxunicode + 1):
         ch = chr(cp)
-        decomposed = unicodedata.normalize("NFD", ch)
-        base = "".join(x for x in decomposed if not unicodedata.combining(x))
-        if decomposed != ch and len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
+        if unicodedata.decomposition(ch)[:1] not in ("", "<"):
+            decomposed = unicodedata.normalize("NFD", ch)
+            base = "".join(x for x in decomposed if not unicodedata.combining(x))
+            if len(base) == 1:
+                src.append(ch)
+                dst.append(base)
     return "".join(src), "".join(dst)
 
 
+def _split_syllables(text: Column) -> Column:
+    """Korean syllables as the two or three letters that they are composed of."""
+    def letters(ch: Column) -> Column:
+        number = F.ascii(ch) - 0xAC00
+        parts = [(0x1100, 19, F.floor(number / 588)), (0x1161, 21, F.floor(number % 588 / 28)),
+                 (0x11A7, 28, number % 28)]
+        first, middle, last = [
+            F.substring(F.lit("".join(map(chr, range(start, start + n)))), (i + 1).cast("int"), F.lit(1))
+            for start, n, i in parts]
+        return F.when(ch.between("\uac00", "\ud7a3"), F.concat(
+            first, middle, F.when(number % 28 > 0, last).otherwise(""))).otherwise(ch)
+
+    return F.when(text.rlike("[\uac00-\ud7a3]"), F.array_join(
+        F.transform(F.split(text, ""), letters), "")).otherwise(text)
+
+
 def fold_accents(c) -> Column:
     """Strip, lower-case, decompose (NFD) and drop combining marks.
 
@@ -66,7 +84,7 @@ def fold_accents(c) -> Column:
     """
     src, dst = _fold_table()
     lowered = clean_lower(c)
-    return F.regexp_replace(F.translate(lowered, src, dst), r"\p{M}", "")
+    return _split_syllables(F.regexp_replace(F.translate(lowered, src, dst), r"\p{M}", ""))
 
 
 def split_clean_lines(c) -> Column:

@@ -11,14 +11,12 @@ key, to one reducer. ``lookup_join`` avoids that in a single pass:
   (key, spread) and map rows carry spread 0, so those rows never match there and
   are scattered over all reducers instead of piling onto one.
 
-The hot list comes from one aggregation over the key columns (partial aggregation
-before the shuffle), and only the bounded list of hot values reaches the driver.
+The hot list comes from one pass that keeps a bounded number of candidates for each
+column and moves no rows.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,26 +26,19 @@ DEFAULT_SPREAD = 64
 
 def hot_keys(df: DataFrame, cols: list[str], min_share: float = DEFAULT_MIN_SHARE
              ) -> dict[str, list]:
-    """Values holding at least ``min_share`` of the rows, per column (nulls excluded).
+    """Values holding at least ``min_share`` of the rows, per column, as text (nulls excluded).
 
-    At most floor(1 / min_share) values can qualify per column.
+    Counts are estimates, so a value close to the limit may be missed or added; at most
+    1 / min_share values are listed for a column.
     """
     if not cols:
         return {}
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in cols]))
-    counted = (df.select(pairs.alias("p"))
-                 .select("p.k", "p.v")
-                 .groupBy("k", "v").count())
-    total = df.count()
-    if total == 0:
-        return {c: [] for c in cols}
-    threshold = max(2, math.ceil(total * min_share))
-    rows = counted.where(F.col("v").isNotNull() & (F.col("count") >= threshold)).collect()
-    out: dict[str, list] = {c: [] for c in cols}
-    for r in rows:
-        out[r["k"]].append(r["v"])
-    return out
+    limit = int(1 / min_share)
+    found = df.agg(F.count(F.lit(1)).alias("_rows"), *[
+        F.expr(f"approx_top_k({c}, {limit}, {100 * limit})").alias(c) for c in cols]).first()
+    enough = max(2, min_share * found["_rows"])
+    return {c: [str(item) for item, n in found[c] or [] if item is not None and n >= enough]
+            for c in cols}
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,

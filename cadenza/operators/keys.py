@@ -77,19 +77,33 @@ def insert_missing(existing: DataFrame | None, incoming: DataFrame, key_cols, id
 
     This is ``INSERT ... ON CONFLICT DO NOTHING`` on the natural key.
     """
-    key_cols = list(key_cols)
-    members = incoming.dropDuplicates(key_cols)
-    if existing is not None:
-        ex = existing.select(*key_cols)
-        members = members.join(ex, null_safe_match(members, ex, key_cols), "left_anti")
-        if start is None:
-            start = max_key(existing, id_col) + 1
-    if start is None:
-        start = 1
-    numbered = dense_index(members, key_cols, id_col, start=start)
+    members = missing_members(existing, incoming, key_cols)
+    if existing is not None and start is None:
+        start = max_key(existing, id_col) + 1
+    numbered = dense_index(members, list(key_cols), id_col, start=start or 1)
     return numbered.select(id_col, *incoming.columns)
 
 
+def missing_members(existing: DataFrame | None, incoming: DataFrame, key_cols) -> DataFrame:
+    """Distinct ``incoming`` rows (by ``key_cols``, nulls equal) that ``existing`` lacks."""
+    members = incoming.dropDuplicates(list(key_cols))
+    if existing is None:
+        return members
+    known = existing.select(*key_cols)
+    return members.join(known, null_safe_match(members, known, key_cols), "left_anti")
+
+
+def with_new_ids(existing: DataFrame | None, rows: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` with ids above those of ``existing``, given without sorting or counting.
+
+    The ids are unique but leave gaps, and another run of the same plan may deal them out
+    differently. Write the result and read it from there.
+    """
+    last = F.lit(0) if existing is None else F.coalesce(
+        existing.agg(F.max(id_col)).scalar(), F.lit(0))
+    return rows.select((last + 1 + F.monotonically_increasing_id()).alias(id_col), *rows.columns)
+
+
 def attach_id(df: DataFrame, dim: DataFrame, key_cols, id_col: str, as_name: str | None = None,
               how: str = "inner") -> DataFrame:
     """Add ``dim``'s ``id_col`` (as ``as_name``) by null-safe match on ``key_cols``.

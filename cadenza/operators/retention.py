@@ -35,6 +35,29 @@ def labels(acquisition: DataFrame, facts: DataFrame) -> DataFrame:
                          retained.alias("retencion_24h"))
 
 
+def cohorts(users: DataFrame, facts: DataFrame) -> DataFrame:
+    """How much of each monthly sign-up cohort listens in each later month.
+
+    One row per cohort and month from the cohort's own (or the first with facts, if later) to the
+    last with facts, months without activity included. Users without a sign-up time are left out.
+    """
+    joined = users.where("created_at is not null").select(
+        "id_usuario", F.trunc("created_at", "month").alias("cohorte"))
+    active = facts.select("id_usuario", F.trunc("fecha", "month").alias("mes")).distinct()
+    counted = active.join(joined, "id_usuario").groupBy("cohorte", "mes").agg(
+        F.count(F.lit(1)).alias("activos"))
+    span = facts.agg(F.trunc(F.min("fecha"), "month").alias("first"),
+                     F.trunc(F.max("fecha"), "month").alias("last")).first()
+    first, last = F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date")
+    months = joined.groupBy("cohorte").agg(F.count(F.lit(1)).alias("usuarios")).where(
+        F.col("cohorte") <= last).select("cohorte", "usuarios", F.explode(F.sequence(
+            F.greatest("cohorte", first), last, F.expr("interval 1 month"))).alias("mes"))
+    return months.join(counted, ["cohorte", "mes"], "left").select(
+        "cohorte", F.months_between("mes", "cohorte").cast("int").alias("mes_relativo"),
+        "usuarios", F.coalesce("activos", F.lit(0)).alias("activos"),
+        (F.coalesce("activos", F.lit(0)) / F.col("usuarios")).alias("retencion"))
+
+
 def active_features(labelled: DataFrame) -> DataFrame:
     """(id_usuario, activas, n_columnas): the levels a user switches on."""
     n_levels = labelled.select(F.countDistinct("pais").alias("a"),

@@ -108,17 +108,17 @@ def upsert_users(existing: DataFrame, raw: DataFrame, as_of: dt.date,
 
     Known users get name, age and band from the batch (even when null) and keep
     their membership; new users get ``new_membership``. A full outer join with a
-    presence flag keeps incoming nulls distinguishable from absent rows.
+    presence flag keeps incoming nulls distinguishable from absent rows. Ages follow from the
+    birthdate even where they are negative or above 120.
     """
     born = parse_iso_date("birthdate")
     age = age_years(born, F.lit(as_of))
-    valid = F.when((age >= 0) & (age <= 120), age)
     incoming = raw.select(
         clean_lower("cognito_id").alias("id_usuario"),
         clean_lower("username").alias("nombre"),
-        F.when(born.isNull(), F.lit(0)).otherwise(valid).alias("edad"),
-        F.when(born.isNull() | valid.isNull(), F.lit(UNKNOWN)).otherwise(
-            marketing_age_band(valid)).alias("rango_edad"))
+        F.when(born.isNull(), F.lit(0)).otherwise(age).alias("edad"),
+        F.when(born.isNull(), F.lit(UNKNOWN)).otherwise(
+            marketing_age_band(age)).alias("rango_edad"))
     incoming = one_version_per_id(incoming).withColumn("_in", F.lit(True))
     ex = existing.select("id_usuario", "nombre", "edad", "rango_edad", "tipo_membresia",
                          F.lit(True).alias("_ex"))

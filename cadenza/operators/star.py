@@ -2,7 +2,7 @@
 reject log, acquisition facts, the monthly baseline and scenario projections.
 
 All functions take and return DataFrames. Dimensions are keyed by their natural
-attributes; surrogate ids are assigned by ``keys.insert_missing`` when a load writes
+attributes; surrogate ids are assigned by ``keys.with_new_ids`` when a load writes
 them. Facts keep the source event id as their key, so no global numbering is needed
 for the largest table.
 """
@@ -58,14 +58,16 @@ def with_calendar_attributes(days: DataFrame) -> DataFrame:
 
 
 def user_members(usuario: DataFrame) -> DataFrame:
-    """Source users as stored (one per id, the earliest created wins) plus the sentinel."""
-    spark = usuario.sparkSession
-    first = (usuario.groupBy("id_usuario")
-                    .agg(F.min_by(F.struct("nombre", "edad", "rango_edad", "tipo_membresia"),
-                                  F.struct("created_at", "nombre")).alias("v"))
-                    .select("id_usuario", "v.*"))
-    sentinel = spark.createDataFrame([SENTINEL_USER], first.schema)
-    return first.unionByName(sentinel)
+    """Source users as stored (one per id, the earliest created wins) plus the sentinel.
+
+    A source user with the sentinel's id takes its place.
+    """
+    columns = ["id_usuario", "nombre", "edad", "rango_edad", "tipo_membresia"]
+    known = usuario.select(*columns, "created_at", F.lit(0).alias("rank"))
+    sentinel = usuario.sparkSession.createDataFrame([(*SENTINEL_USER, None, 1)], known.schema)
+    return known.unionByName(sentinel).groupBy("id_usuario").agg(
+        F.min_by(F.struct(*columns[1:]), F.struct("rank", "created_at", "nombre")).alias("v")
+    ).select("id_usuario", "v.*")
 
 
 def device_members(dispositivo: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def resolve_with_maps(events: DataFrame, maps: dict[str, DataFrame],
 
     Adds the maps' columns plus ``tipo_error`` (null when all five references
     resolve, else the first failure). Hot and null keys are handled by
-    ``lookup_join``; the hot lists come from one aggregation over the event keys.
+    ``lookup_join``; the hot lists come from one pass over the event keys.
     """
     ev = events.select("id_interaccion", "id_fecha", "id_dispositivo", "id_usuario",
                        "id_cancion", "tiempo_reproduccion", "dio_like", "dio_dislike",
@@ -283,20 +285,22 @@ def acquisition_facts(usuario: DataFrame, ubicacion: DataFrame, calendar: DataFr
 
 # ---------------------------------------------------------------- projections
 
-def monthly_baseline(facts: DataFrame, months: int = 3, weight: str | None = None) -> DataFrame:
+def daily_counts(facts: DataFrame) -> DataFrame:
+    """Facts per location and day (``n``): a small table that stands for them in projections."""
+    return facts.groupBy(*LOCATION_KEY, "fecha").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+
+
+def monthly_baseline(daily: DataFrame, months: int = 3, latest: dt.date | None = None) -> DataFrame:
     """Mean monthly fact count per location since (latest fact day - ``months``).
 
-    ``weight`` names a column of pre-aggregated counts; without it each row counts 1.
+    ``daily`` has counts ``n`` per location and day; ``latest`` is its last day if known.
     """
-    anchor = facts.agg(F.max("fecha")).collect()[0][0]
-    spark = facts.sparkSession
-    if anchor is None:
-        return spark.createDataFrame([], "continente string, pais string, estado string, "
-                                         "meses int, kpi_base double, total_eventos bigint")
-    start = spark.range(1).select(F.add_months(F.lit(anchor), -months)).collect()[0][0]
-    monthly = (facts.where(F.col("fecha") >= F.lit(start))
+    if latest is None:
+        latest = daily.agg(F.max("fecha")).first()[0]
+    start = F.add_months(F.lit(latest).cast("date"), -months)
+    monthly = (daily.where(F.col("fecha") >= start)
                .groupBy(*LOCATION_KEY, F.trunc("fecha", "month").alias("mes"))
-               .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n")))
+               .agg(F.sum("n").alias("n")))
     return (monthly.groupBy(*LOCATION_KEY)
             .agg(F.count(F.lit(1)).cast("int").alias("meses"),
                  F.avg("n").alias("kpi_base"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.operators import retention as rt
 from cadenza.operators import star
 from cadenza.plans.star_queries import DEFAULT_AS_OF
-from cadenza.session import fresh_dir
+from cadenza.session import fresh_dir, work_dir
 from cadenza.sources import files
 from cadenza.sources.tables import SourceTables
 
@@ -27,6 +27,14 @@ def retention_labels(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAUL
     return _labels(spark, base_dir, as_of)
 
 
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each monthly sign-up cohort that listens in every later month."""
+    work_dir(spark)
+    src = SourceTables(spark, base_dir)
+    facts = star.interaction_facts(src).select("id_usuario", "fecha").distinct().checkpoint()
+    return rt.cohorts(src.usuario, facts)
+
+
 def retention_features(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF
                        ) -> DataFrame:
     return rt.active_features(_labels(spark, base_dir, as_of))

@@ -20,7 +20,7 @@ from cadenza.operators import friction as fr
 from cadenza.operators import keys
 from cadenza.operators import star
 from cadenza.plans.warehouse import Warehouse
-from cadenza.session import fresh_dir
+from cadenza.session import fresh_dir, work_dir
 from cadenza.sources import files, pages
 from cadenza.sources.tables import SourceTables
 
@@ -163,14 +163,16 @@ def acquisition_facts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAU
 
 
 def monthly_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    work_dir(spark)
     facts = star.interaction_facts(_src(spark, base_dir))
-    return star.monthly_baseline(facts).drop("total_eventos")
+    return star.monthly_baseline(star.daily_counts(facts)).drop("total_eventos")
 
 
 def scenario_projection(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF
                         ) -> DataFrame:
+    work_dir(spark)
     facts = star.interaction_facts(_src(spark, base_dir))
-    return star.scenario_projection(star.monthly_baseline(facts), as_of)
+    return star.scenario_projection(star.monthly_baseline(star.daily_counts(facts)), as_of)
 
 
 # ------------------------------------------------------------- friction report

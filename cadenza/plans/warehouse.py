@@ -11,17 +11,22 @@ mark. Readers only look at committed attempts, so an attempt stopped at any poin
 is simply ignored, and rerunning recomputes from the committed state. Nothing is
 ever overwritten or deleted. Append tables (dimensions, facts, rejects, acquisition
 facts) are the union of all committed attempts; replace tables (projections, marts,
-audit) are the latest committed attempt that wrote them.
+audit) are the latest committed attempt that wrote them. A reset is a record, too: it
+names the tables that start anew, and readers ignore what was committed before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from cadenza.operators import keys, star
@@ -34,14 +39,22 @@ APPEND_TABLES = ["dim_ubicacion", "dim_fecha_hora", "dim_usuario", "dim_disposit
                  "hechos_data_quality", "hechos_adquisicion"]
 REPLACE_TABLES = ["hechos_simulaciones", "auditoria_carga", "dm_rendimiento_contenido",
                   "dm_adquisicion_usuarios", "dm_simulaciones_estrategicas"]
+PARTITION_COLUMNS = {"hechos_interacciones": "mes_particion"}
 LOG_SCHEMA = ("secuencia bigint, intento string, as_of date, max_id bigint, "
-              "tablas array<string>, confirmado_en timestamp")
+              "tablas array<string>, confirmado_en timestamp, ultimo_dia date, "
+              "vaciadas array<string>")
 
 
 class EmptyDimensionError(RuntimeError):
     """A dimension or key map is empty; facts must not be loaded."""
 
 
+def at_once(*jobs: Callable) -> list:
+    """Results of independent Spark jobs, which share the cluster while they run."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [running.result() for running in [pool.submit(job) for job in jobs]]
+
+
 class Warehouse:
     """Committed state of a warehouse folder."""
 
@@ -63,14 +76,29 @@ class Warehouse:
                 self._commits = []
         return self._commits
 
+    def since_reset(self, table: str) -> list:
+        """The commits after the last one that emptied ``table``, that one included."""
+        commits = self.commits()
+        resets = [i for i, r in enumerate(commits) if table in (r["vaciadas"] or [])]
+        return commits[resets[-1]:] if resets else commits
+
+    def _latest(self, column: str):
+        values = [r[column] for r in self.since_reset("hechos_interacciones")]
+        return max((v for v in values if v is not None), default=None)
+
     def high_water_mark(self) -> int | None:
-        marks = [r["max_id"] for r in self.commits() if r["max_id"] is not None]
-        return max(marks) if marks else None
+        return self._latest("max_id")
 
-    def commit(self, attempt: str, as_of: dt.date | None, max_id: int | None, tables: list[str]):
+    def latest_day(self) -> dt.date | None:
+        """The last day with a fact."""
+        return self._latest("ultimo_dia")
+
+    def commit(self, attempt: str, as_of: dt.date | None, max_id: int | None, tables: list[str],
+               latest_day: dt.date | None = None, emptied: list[str] | None = None):
         seq = len(self.commits()) + 1
         rec = self.spark.createDataFrame(
-            [(seq, attempt, as_of, max_id, tables, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
+            [(seq, attempt, as_of, max_id, tables, dt.datetime.now(dt.timezone.utc), latest_day,
+              emptied)], LOG_SCHEMA)
         rec.coalesce(1).write.mode("append").json(f"{self.root}/_log")
         self._commits = None
 
@@ -78,36 +106,71 @@ class Warehouse:
     def path(self, table: str, attempt: str) -> str:
         return f"{self.root}/{table}/attempt={attempt}"
 
-    def read(self, table: str, extra_attempt: str | None = None) -> DataFrame | None:
-        attempts = [r["intento"] for r in self.commits() if table in (r["tablas"] or [])]
-        if table in REPLACE_TABLES:
-            attempts = attempts[-1:]
+    def attempts(self, table: str) -> list[str]:
+        """Attempts whose rows make up the table now."""
+        found = [r["intento"] for r in self.since_reset(table) if table in (r["tablas"] or [])]
+        return found[-1:] if table in REPLACE_TABLES else found
+
+    def read(self, table: str, extra_attempt: str | None = None, with_attempt: bool = False
+             ) -> DataFrame | None:
+        """Committed rows, and those of ``extra_attempt``; None if the table was never written."""
+        attempts = self.attempts(table)
         if extra_attempt:
             attempts = ([] if table in REPLACE_TABLES else attempts) + [extra_attempt]
         paths = [self.path(table, a) for a in attempts]
         if not paths:
             return None
-        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths).drop(
-            "attempt")
-
-    def write(self, df: DataFrame, table: str, attempt: str, partition_by: list[str] | None = None):
+        reader = self.spark.read.option("basePath", f"{self.root}/{table}")
+        if table in WAREHOUSE_SCHEMAS:
+            reader = reader.schema(StructType(
+                [*WAREHOUSE_SCHEMAS[table], StructField("attempt", StringType())]))
+        rows = reader.parquet(*paths)
+        return rows if with_attempt else rows.drop("attempt")
+
+    def write(self, df: DataFrame, table: str, attempt: str):
+        """Write rows of one attempt; tables with a declared schema take its types or fail."""
+        if table in WAREHOUSE_SCHEMAS:
+            df = df.to(WAREHOUSE_SCHEMAS[table])
         w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
+        if table in PARTITION_COLUMNS:
+            w = w.partitionBy(PARTITION_COLUMNS[table])
         w.parquet(self.path(table, attempt))
 
+    def create_tables(self, recreate: bool = False) -> list[str]:
+        """Create the typed tables that are absent, all of them anew with ``recreate``.
+
+        Returns the names of the tables created; existing ones are left as they are.
+        """
+        names = [t for t in WAREHOUSE_SCHEMAS if recreate or not self.attempts(t)]
+        if names:
+            attempt = uuid.uuid4().hex
+            at_once(*[lambda t=t: self.write(
+                self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]), t, attempt) for t in names])
+            self.commit(attempt, None, None, names, emptied=names if recreate else None)
+        return names
 
-def _union(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    return new if existing is None else existing.unionByName(new)
+    def reset(self, keep: tuple[str, ...] = ("dim_escenario",)) -> None:
+        """Empty the dimensions and fact tables but ``keep``; the next load starts from nothing.
 
+        Keys count from 1 again and no event counts as loaded. Marts stay until the next refresh.
+        """
+        emptied = [t for t in WAREHOUSE_SCHEMAS if t not in keep]
+        self.commit(uuid.uuid4().hex, None, None, [], emptied=emptied)
 
+    def row_counts(self) -> dict[str, int]:
+        """Rows of each typed table."""
+        found = {t: self.read(t) for t in WAREHOUSE_SCHEMAS}
+        counts = at_once(*[lambda df=df: df.count() if df is not None else 0
+                           for df in found.values()])
+        return dict(zip(found, counts))
+
+
+@dataclass
 class LoadResult:
-    def __init__(self, warehouse: Warehouse, attempt: str, audit: list[tuple[str, int]],
-                 preconditions: list[tuple[str, int]]):
-        self.warehouse = warehouse
-        self.attempt = attempt
-        self.audit = audit
-        self.preconditions = preconditions
+    warehouse: Warehouse
+    attempt: str
+    audit: list[tuple[str, int]]
+    preconditions: list[tuple[str, int]]
 
 
 def check_preconditions(counts: list[tuple[str, int]]):
@@ -116,6 +179,68 @@ def check_preconditions(counts: list[tuple[str, int]]):
         raise EmptyDimensionError(f"empty dimension or key map: {', '.join(empty)}")
 
 
+# ------------------------------------------------------------- steps of a load
+
+def add_members(wh: Warehouse, src: SourceTables, as_of: dt.date, attempt: str
+                ) -> dict[str, DataFrame]:
+    """Write the dimension members that the warehouse lacks; return all dimensions."""
+    def insert(table: str, members: DataFrame, natural_key: list[str], id_col: str):
+        known = wh.read(table)
+        new = keys.missing_members(known, members, natural_key)
+        if id_col not in natural_key:
+            new = keys.with_new_ids(known, new, id_col)
+        if table == "dim_fecha_hora":
+            new = new.select(id_col, "fecha", *calendar_attributes("fecha"))
+        wh.write(new, table, attempt)
+
+    created = dt.datetime.combine(as_of, dt.time())
+    members = {
+        "dim_ubicacion": (star.location_members(src.ubicacion), star.LOCATION_KEY, "id_ubicacion"),
+        "dim_fecha_hora": (star.calendar_days(src.fecha, as_of), ["fecha"], "id_fecha_hora"),
+        "dim_usuario": (star.user_members(src.usuario), ["id_usuario"], "id_usuario"),
+        "dim_dispositivo": (star.device_members(src.dispositivo), star.DEVICE_KEY,
+                            "id_dispositivo"),
+        "dim_cancion": (star.song_members(src.cancion, src.usuario).drop("n_canciones_origen"),
+                        star.SONG_KEY, "id_cancion"),
+        "dim_escenario": (star.scenario_members(wh.spark, created), ["nombre_escenario"],
+                          "id_escenario"),
+    }
+    at_once(*[lambda t=table, m=member: insert(t, *m) for table, member in members.items()])
+    return {table: wh.read(table, extra_attempt=attempt) for table in members}
+
+
+def key_maps(src: SourceTables, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The source keys of every reference with their warehouse keys."""
+    natural = star.natural_maps(src.fecha, src.usuario, src.ubicacion, src.cancion,
+                                src.dispositivo)
+    days = dims["dim_fecha_hora"].select("id_fecha_hora", "fecha")
+    return {
+        "fecha": natural["fecha"].join(F.broadcast(days), "fecha"),
+        "usuario": keys.attach_id(natural["usuario"], dims["dim_ubicacion"], star.LOCATION_KEY,
+                                  "id_ubicacion", "id_ubicacion_dim"),
+        "cancion": keys.attach_id(natural["cancion"], dims["dim_cancion"], star.SONG_KEY,
+                                  "id_cancion", "id_cancion_dim"),
+        "dispositivo": keys.attach_id(natural["dispositivo"], dims["dim_dispositivo"],
+                                      star.DEVICE_KEY, "id_dispositivo", "id_dispositivo_dim"),
+    }
+
+
+def write_facts(wh: Warehouse, resolved: DataFrame, attempt: str) -> None:
+    """Write the events with all references as facts, by month."""
+    facts = resolved.where(F.col("tipo_error").isNull()).select(
+        "id_interaccion", "id_fecha_hora", "id_usuario",
+        F.col("id_cancion_dim").alias("id_cancion"),
+        F.col("id_cancion_num").alias("id_cancion_origen"),
+        F.col("id_ubicacion_dim").alias("id_ubicacion"),
+        F.col("id_dispositivo_dim").alias("id_dispositivo"),
+        F.coalesce("tiempo_reproduccion", F.lit(0)).alias("tiempo_reproduccion"),
+        *[F.coalesce(F.col(c).cast("smallint"), F.lit(0).cast("smallint")).alias(c)
+          for c in ["dio_like", "dio_dislike", "descargada"]],
+        (F.year("fecha") * 100 + F.month("fecha")).alias("mes_particion"))
+    # Months are gathered before they are written, and large ones are dealt to several tasks.
+    wh.write(facts.hint("rebalance", "mes_particion"), "hechos_interacciones", attempt)
+
+
 def load(spark: SparkSession, src: SourceTables, root: str, as_of: dt.date,
          stop_after: str | None = None) -> LoadResult:
     """Run one incremental load of ``src`` into the warehouse at ``root``.
@@ -126,186 +251,169 @@ def load(spark: SparkSession, src: SourceTables, root: str, as_of: dt.date,
     wh = Warehouse(spark, root)
     attempt = uuid.uuid4().hex
     after = wh.high_water_mark()
-    written: list[str] = []
 
     def stop(step: str):
         if stop_after == step:
             raise InterruptedError(f"load stopped after {step}")
 
-    def append_new(table: str, new: DataFrame, partition_by=None) -> DataFrame:
-        wh.write(new, table, attempt, partition_by)
-        written.append(table)
-        return wh.read(table, extra_attempt=attempt)
-
     # 1. dimensions: insert missing members only
-    dim_loc = append_new("dim_ubicacion", keys.insert_missing(
-        wh.read("dim_ubicacion"), star.location_members(src.ubicacion),
-        star.LOCATION_KEY, "id_ubicacion"))
-    days = star.calendar_days(src.fecha, as_of)
-    new_days = keys.insert_missing(wh.read("dim_fecha_hora"), days, ["fecha"], "id_fecha_hora")
-    dim_cal = append_new("dim_fecha_hora", new_days.select(
-        "id_fecha_hora", "fecha", *calendar_attributes("fecha")))
-    existing_users = wh.read("dim_usuario")
-    users = star.user_members(src.usuario)
-    if existing_users is not None:
-        users = users.join(existing_users.select("id_usuario"), "id_usuario", "left_anti")
-    dim_user = append_new("dim_usuario", users)
-    dim_dev = append_new("dim_dispositivo", keys.insert_missing(
-        wh.read("dim_dispositivo"), star.device_members(src.dispositivo),
-        star.DEVICE_KEY, "id_dispositivo"))
-    dim_song = append_new("dim_cancion", keys.insert_missing(
-        wh.read("dim_cancion"), star.song_members(src.cancion, src.usuario).drop(
-            "n_canciones_origen"), star.SONG_KEY, "id_cancion"))
-    created = dt.datetime.combine(as_of, dt.time())
-    dim_scen = append_new("dim_escenario", keys.insert_missing(
-        wh.read("dim_escenario"), star.scenario_members(spark, created),
-        ["nombre_escenario"], "id_escenario"))
+    dims = add_members(wh, src, as_of, attempt)
     stop("dimensions")
 
-    # 2. key maps that carry the warehouse ids; abort when anything is empty
-    nat = star.natural_maps(src.fecha, src.usuario, src.ubicacion, src.cancion, src.dispositivo)
-    cal_ids = dim_cal.select("id_fecha_hora", "fecha")
-    maps = {
-        "fecha": nat["fecha"].join(F.broadcast(cal_ids), "fecha"),
-        "usuario": keys.attach_id(nat["usuario"], dim_loc, star.LOCATION_KEY, "id_ubicacion",
-                                  "id_ubicacion_dim"),
-        "cancion": keys.attach_id(nat["cancion"], dim_song, star.SONG_KEY, "id_cancion",
-                                  "id_cancion_dim"),
-        "dispositivo": keys.attach_id(nat["dispositivo"], dim_dev, star.DEVICE_KEY,
-                                      "id_dispositivo", "id_dispositivo_dim"),
-    }
-    counts = precondition_counts(dim_loc, dim_cal, dim_user, dim_dev, dim_song, dim_scen,
-                                 maps)
+    # 2. abort when any dimension or key map is empty
+    counts = precondition_counts(dims, src)
     check_preconditions(counts)
 
     # 3. events above the high-water mark -> facts and rejects (one shared plan)
     events = src.interacciones
     if after is not None:
         events = events.where(F.col("id_interaccion") > F.lit(after))
-    resolved = star.resolve_with_maps(events, maps).persist(StorageLevel.MEMORY_AND_DISK)
+    resolved = star.resolve_with_maps(events, key_maps(src, dims)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    device = sentinel_device(dims["dim_dispositivo"])
     try:
-        facts = resolved.where(F.col("tipo_error").isNull()).select(
-            "id_interaccion", "id_fecha_hora", "id_usuario",
-            F.col("id_cancion_dim").alias("id_cancion"),
-            F.col("id_cancion_num").alias("id_cancion_origen"),
-            F.col("id_ubicacion_dim").alias("id_ubicacion"),
-            F.col("id_dispositivo_dim").alias("id_dispositivo"),
-            F.coalesce("tiempo_reproduccion", F.lit(0)).alias("tiempo_reproduccion"),
-            *[F.coalesce(F.col(c).cast("smallint"), F.lit(0).cast("smallint")).alias(c)
-              for c in ["dio_like", "dio_dislike", "descargada"]],
-            (F.year("fecha") * 100 + F.month("fecha")).alias("mes_particion"))
-        wh.write(facts, "hechos_interacciones", attempt, ["mes_particion"])
-        written.append("hechos_interacciones")
-        stop("facts")
-        load_day_id = dim_cal.where(F.col("fecha") == F.lit(as_of)).select("id_fecha_hora")
-        rejects = star.reject_rows(resolved, as_of).withColumn(
-            "id_fecha_hora", F.lit(_scalar(load_day_id)).cast("long"))
-        wh.write(rejects.select(
-            F.col("id_interaccion").alias("id_log"), "id_fecha_hora", "entidad_afectada",
-            "tipo_error", "detalle_error", "severidad", "id_interaccion"),
-            "hechos_data_quality", attempt)
-        written.append("hechos_data_quality")
-        stop("rejects")
-        audit_rows = (resolved.groupBy("tipo_error").count().collect())
-        max_row = resolved.agg(F.max("id_interaccion")).collect()[0][0]
+        outcome = resolved.groupBy("tipo_error").agg(
+            F.count(F.lit(1)).alias("n"), F.max("id_interaccion").alias("last"),
+            F.max("fecha").alias("day")).collect()
+        at_once(lambda: write_facts(wh, resolved, attempt),
+                lambda: write_rejects(wh, resolved, dims["dim_fecha_hora"], as_of, attempt),
+                lambda: write_acquisition(wh, src, dims, device, attempt))
     finally:
         resolved.unpersist()
-    new_mark = max_row if max_row is not None else after
-
-    # 4. acquisition facts for users without one
-    acq = star.acquisition_facts(src.usuario, src.ubicacion, dim_cal.select("fecha"),
-                                 already=wh.read("hechos_adquisicion"))
-    acq_ids = keys.attach_id(acq.join(F.broadcast(cal_ids), "fecha"), dim_loc,
-                             star.LOCATION_KEY, "id_ubicacion").select(
-        "id_usuario", "id_fecha_hora", "id_ubicacion", "usuario_registrado", "fecha_sustituta")
-    sentinel_dev = _scalar(dim_dev.where(
-        (F.col("tipo_dispositivo") == star.SENTINEL_DEVICE[0])
-        & (F.col("sistema_operativo") == star.SENTINEL_DEVICE[1])
-        & (F.col("idioma_dispositivo") == star.SENTINEL_DEVICE[2])).select("id_dispositivo"))
-    start_acq = (keys.max_key(wh.read("hechos_adquisicion"), "id_adquisicion") + 1
-                 if wh.read("hechos_adquisicion") is not None else 1)
-    acq_rows = keys.dense_index(acq_ids, ["id_usuario"], "id_adquisicion", start=start_acq)
-    acq_rows = acq_rows.select("id_adquisicion", "id_fecha_hora", "id_usuario", "id_ubicacion",
-                               F.lit(sentinel_dev).cast("long").alias("id_dispositivo"),
-                               "usuario_registrado", "fecha_sustituta")
-    wh.write(acq_rows, "hechos_adquisicion", attempt)
-    written.append("hechos_adquisicion")
-    substituted = (wh.spark.read.parquet(wh.path("hechos_adquisicion", attempt))
-                   .where("fecha_sustituta").count())
-    stop("acquisition")
-
-    # 5. projections over all loaded facts (replaced on every run)
-    all_facts = wh.read("hechos_interacciones", extra_attempt=attempt)
-    projections = project_from_warehouse(all_facts, dim_cal, dim_loc, as_of)
-    proj_rows = (keys.attach_id(projections.join(F.broadcast(cal_ids), "fecha"), dim_loc,
-                                star.LOCATION_KEY, "id_ubicacion")
-                 .join(F.broadcast(dim_scen.select("id_escenario", "nombre_escenario")),
-                       "nombre_escenario")
-                 .select("id_escenario", "id_ubicacion", "id_fecha_hora", "id_usuario",
-                         F.lit(sentinel_dev).cast("long").alias("id_dispositivo"),
-                         "kpi_proyectado_valor", "metodo_proyeccion"))
-    proj_rows = keys.dense_index(proj_rows, ["id_escenario", "id_ubicacion", "id_fecha_hora"],
-                                 "id_simulacion", start=1)
-    wh.write(proj_rows, "hechos_simulaciones", attempt)
-    written.append("hechos_simulaciones")
+    stop("facts")
+    days = [wh.latest_day(), *[r["day"] for r in outcome if r["tipo_error"] is None]]
+    latest = max((day for day in days if day), default=None)
+
+    # 4. projections over all loaded facts (replaced on every run), and the audit counts
+    written = wh.read("hechos_adquisicion", extra_attempt=attempt, with_attempt=True)
+    substituted = at_once(
+        lambda: written.where((F.col("attempt") == attempt) & F.col("fecha_sustituta")).count(),
+        lambda: write_projections(wh, dims, device, as_of, latest, attempt))[0]
     stop("projections")
-
-    # 6. audit counts, then publish the high-water mark last
-    by_type = {r["tipo_error"]: r["count"] for r in audit_rows}
-    accepted = by_type.pop(None, 0)
-    rejected = sum(by_type.values())
-    audit = [("leidos", accepted + rejected), ("aceptados", accepted), ("rechazados", rejected)]
-    audit += [(f"rechazo:{k}", v) for k, v in sorted(by_type.items())]
-    audit += [("adquisicion_fecha_sustituta", substituted)]
+    rejects = {r["tipo_error"]: r["n"] for r in outcome if r["tipo_error"]}
+    total = sum(r["n"] for r in outcome)
+    rejected = sum(rejects.values())
+    audit = [("leidos", total), ("aceptados", total - rejected), ("rechazados", rejected),
+             *[(f"rechazo:{reason}", n) for reason, n in sorted(rejects.items())],
+             ("adquisicion_fecha_sustituta", substituted)]
     wh.write(spark.createDataFrame(audit, "metrica string, valor bigint").coalesce(1),
              "auditoria_carga", attempt)
-    written.append("auditoria_carga")
     stop("audit")
-    wh.commit(attempt, as_of, new_mark, written)
-    return LoadResult(wh, attempt, audit, counts)
-
-
-def _scalar(df: DataFrame):
-    rows = df.limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected exactly one row, got {len(rows)}")
-    return rows[0][0]
 
+    # 5. publish the high-water mark last
+    wh.commit(attempt, as_of, max((r["last"] for r in outcome), default=after),
+              [*APPEND_TABLES, "hechos_simulaciones", "auditoria_carga"], latest)
+    return LoadResult(wh, attempt, audit, counts)
 
-def precondition_counts(dim_loc, dim_cal, dim_user, dim_dev, dim_song, dim_scen, maps
-                        ) -> list[tuple[str, int]]:
-    """Row counts of every dimension and key map, computed in one job."""
-    named = [("dim_ubicacion", dim_loc), ("dim_fecha_hora", dim_cal), ("dim_usuario", dim_user),
-             ("dim_dispositivo", dim_dev), ("dim_cancion", dim_song), ("dim_escenario", dim_scen),
-             ("map_fecha", maps["fecha"]), ("map_dispositivo", maps["dispositivo"]),
-             ("map_cancion", maps["cancion"]), ("map_usuario", maps["usuario"])]
-    parts = [df.select(F.lit(n).alias("nombre")) for n, df in named]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    got = {r["nombre"]: r["count"] for r in union.groupBy("nombre").count().collect()}
-    return [(n, int(got.get(n, 0))) for n, _ in named]
 
+def replay_rejects(spark: SparkSession, src: SourceTables, root: str, as_of: dt.date) -> DataFrame:
+    """Resolve all rejected events again, now that the sources may know what they refer to.
 
-def project_from_warehouse(facts: DataFrame, dim_cal: DataFrame, dim_loc: DataFrame,
-                           as_of: dt.date) -> DataFrame:
-    """Scenario projections from the fact table: facts are first counted per
-    (day key, location key), then joined to the two small dimensions."""
-    per_day = facts.groupBy("id_fecha_hora", "id_ubicacion").agg(F.count(F.lit(1)).alias("n"))
-    located = (per_day.join(F.broadcast(dim_cal.select("id_fecha_hora", "fecha")), "id_fecha_hora")
-               .join(dim_loc, "id_ubicacion"))
-    baseline = star.monthly_baseline(located, weight="n")
-    return star.scenario_projection(baseline, as_of)
+    Recovered events are appended to the facts, each of them once however often this is repeated;
+    the reject log stays as it is. Returns, for each logged event, its first error
+    (``tipo_error``), whether it is recovered, and what is wrong with it now.
+    """
+    wh = Warehouse(spark, root)
+    attempt = uuid.uuid4().hex
+    # Only replays add events that were rejected before; they move no high-water mark.
+    replays = [r["intento"] for r in wh.since_reset("hechos_interacciones")
+               if r["max_id"] is None and "hechos_interacciones" in (r["tablas"] or [])]
+    logged = wh.read("hechos_data_quality").select("id_interaccion", "tipo_error")
+    dims = add_members(wh, src, as_of, attempt)
+    events = src.interacciones.join(logged, "id_interaccion", "left_semi")
+    resolved = star.resolve_with_maps(events, key_maps(src, dims)).checkpoint()
+    recovered = wh.read("hechos_interacciones", with_attempt=True).where(
+        F.col("attempt").isin(replays)).select("id_interaccion")
+    fresh = resolved.join(recovered, "id_interaccion", "left_anti")
+    write_facts(wh, fresh, attempt)
+    days = [wh.latest_day(), fresh.where("tipo_error is null").agg(F.max("fecha")).first()[0]]
+    wh.commit(attempt, as_of, None, [*dims, "hechos_interacciones"],
+              max((day for day in days if day), default=None))
+    now = resolved.select("id_interaccion", F.col("tipo_error").alias("tipo_error_actual"))
+    return logged.join(now, "id_interaccion").select(
+        "id_interaccion", "tipo_error", F.col("tipo_error_actual").isNull().alias("recuperado"),
+        "tipo_error_actual")
+
+
+def sentinel_device(devices: DataFrame):
+    """Key of the device that stands for all devices together."""
+    same = [F.col(c) == value for c, value in zip(star.DEVICE_KEY, star.SENTINEL_DEVICE)]
+    return devices.where(same[0] & same[1] & same[2]).select("id_dispositivo").first()[0]
+
+
+def write_rejects(wh: Warehouse, resolved: DataFrame, calendar: DataFrame, as_of: dt.date,
+                  attempt: str) -> None:
+    load_day = calendar.where(F.col("fecha") == F.lit(as_of)).select("id_fecha_hora").first()[0]
+    rejects = star.reject_rows(resolved, as_of)
+    wh.write(rejects.select(
+        F.col("id_interaccion").alias("id_log"), F.lit(load_day).alias("id_fecha_hora"),
+        "entidad_afectada", "tipo_error", "detalle_error", "severidad", "id_interaccion"),
+        "hechos_data_quality", attempt)
+
+
+def write_acquisition(wh: Warehouse, src: SourceTables, dims: dict[str, DataFrame], device: int,
+                      attempt: str) -> None:
+    """One sign-up fact for each located user who has none yet."""
+    known = wh.read("hechos_adquisicion")
+    days = dims["dim_fecha_hora"].select("id_fecha_hora", "fecha")
+    signups = star.acquisition_facts(src.usuario, src.ubicacion, days, already=known)
+    located = keys.attach_id(signups.join(F.broadcast(days), "fecha"), dims["dim_ubicacion"],
+                             star.LOCATION_KEY, "id_ubicacion")
+    wh.write(keys.with_new_ids(known, located.select(
+        "id_fecha_hora", "id_usuario", "id_ubicacion", F.lit(device).alias("id_dispositivo"),
+        "usuario_registrado", "fecha_sustituta"), "id_adquisicion"), "hechos_adquisicion", attempt)
+
+
+def write_projections(wh: Warehouse, dims: dict[str, DataFrame], device: int, as_of: dt.date,
+                      latest: dt.date | None, attempt: str, months: int = 3) -> None:
+    """Scenario projections; only facts of the last ``months`` before ``latest`` are read.
+
+    Facts are counted per day and location key before the small dimensions join them.
+    """
+    days = F.broadcast(dims["dim_fecha_hora"].select("id_fecha_hora", "fecha"))
+    first_day = F.add_months(F.lit(latest).cast("date"), -months)
+    recent = wh.read("hechos_interacciones", extra_attempt=attempt).where(
+        F.col("mes_particion") >= F.year(first_day) * 100 + F.month(first_day))
+    daily = recent.groupBy("id_fecha_hora", "id_ubicacion").agg(
+        F.count(F.lit(1)).alias("n")).join(days, "id_fecha_hora").join(
+        dims["dim_ubicacion"], "id_ubicacion")
+    projected = star.scenario_projection(
+        star.monthly_baseline(daily, months, latest), as_of, months)
+    rows = keys.attach_id(projected.join(days, "fecha"), dims["dim_ubicacion"],
+                          star.LOCATION_KEY, "id_ubicacion").join(
+        F.broadcast(dims["dim_escenario"].select("id_escenario", "nombre_escenario")),
+        "nombre_escenario")
+    wh.write(keys.with_new_ids(None, rows.select(
+        "id_escenario", "id_ubicacion", "id_fecha_hora", "id_usuario",
+        F.lit(device).alias("id_dispositivo"), "kpi_proyectado_valor", "metodo_proyeccion"),
+        "id_simulacion"), "hechos_simulaciones", attempt)
+
+
+def precondition_counts(dims: dict[str, DataFrame], src: SourceTables) -> list[tuple[str, int]]:
+    """Row counts of every dimension and key map."""
+    maps = star.natural_maps(src.fecha, src.usuario, src.ubicacion, src.cancion, src.dispositivo)
+    named = {**dims, **{f"map_{name}": maps[name]
+                        for name in ("fecha", "dispositivo", "cancion", "usuario")}}
+    return list(zip(named, at_once(*[df.count for df in named.values()])))
 
 
 def facts_view(wh: Warehouse, attempt: str | None = None) -> DataFrame:
-    """Facts with natural attributes (the shape the load returns)."""
-    schema = WAREHOUSE_SCHEMAS["hechos_interacciones"]
-    facts = (wh.spark.read.schema(schema).parquet(wh.path("hechos_interacciones", attempt))
-             if attempt else wh.read("hechos_interacciones"))
+    """Facts with natural attributes; those of one load only if ``attempt`` is given."""
+    facts = wh.read("hechos_interacciones", with_attempt=True)
+    if attempt:
+        facts = facts.where(F.col("attempt") == attempt)
     cal = wh.read("dim_fecha_hora").select("id_fecha_hora", "fecha")
-    loc = wh.read("dim_ubicacion")
-    dev = wh.read("dim_dispositivo")
-    joined = facts.join(F.broadcast(cal), "id_fecha_hora").join(loc, "id_ubicacion").join(
-        dev, "id_dispositivo")
-    return joined.select(*star.FACT_COLUMNS)
+    return facts.join(F.broadcast(cal), "id_fecha_hora").join(
+        wh.read("dim_ubicacion"), "id_ubicacion").join(
+        wh.read("dim_dispositivo"), "id_dispositivo").select(*star.FACT_COLUMNS)
+
+
+def keyed_facts(wh: Warehouse) -> DataFrame:
+    """All facts with their warehouse keys, attributes and the number of the load (``carga``)."""
+    loads = F.array(*[F.lit(a) for a in wh.attempts("hechos_interacciones")])
+    return wh.read("hechos_interacciones", with_attempt=True).withColumn(
+        "carga", F.array_position(loads, F.col("attempt")).cast("int")).join(
+        F.broadcast(wh.read("dim_fecha_hora").select("id_fecha_hora", "fecha")), "id_fecha_hora"
+    ).join(wh.read("dim_ubicacion"), "id_ubicacion").join(
+        wh.read("dim_dispositivo"), "id_dispositivo").join(
+        wh.read("dim_usuario").select("id_usuario", "nombre", "tipo_membresia"), "id_usuario")

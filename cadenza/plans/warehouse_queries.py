@@ -5,6 +5,7 @@ marts, both over a freshly loaded warehouse and straight from the source tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,12 @@ from cadenza.operators.cube import cube
 from cadenza.plans import star_queries as sq
 from cadenza.plans import warehouse as whl
 from cadenza.plans.star_queries import DEFAULT_AS_OF
-from cadenza.session import fresh_dir
-from cadenza.sources.tables import SourceTables
+from cadenza.schemas import STORAGE_COLUMNS, WAREHOUSE_SCHEMAS
+from cadenza.session import fresh_dir, work_dir
+from cadenza.sources.tables import GrownSources, SourceTables
+
+# Load date of the second extract, the day after its events end.
+SECOND_AS_OF = dt.date(2025, 2, 1)
 
 MART_TABLES = {
     "dm_rendimiento_contenido": mt.CONTENT_KEYS,
@@ -50,6 +55,61 @@ def load_preconditions(spark: SparkSession, base_dir: str, as_of: dt.date = DEFA
     return spark.createDataFrame(rows, "nombre string, filas bigint, vacio boolean")
 
 
+def warehouse_tables(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                     root: str | None = None, recreate: bool = False) -> DataFrame:
+    """Create the typed tables if absent, load them, and report type and nulls of every column."""
+    root = root or fresh_dir(spark, "warehouse")
+    whl.Warehouse(spark, root).create_tables(recreate)
+    warehouse = _load(spark, base_dir, as_of, root).warehouse
+    reports = []
+    for table in WAREHOUSE_SCHEMAS:
+        rows = warehouse.read(table)
+        columns = [f for f in rows.schema if f.name not in STORAGE_COLUMNS.get(table, [])]
+        reports.append(rows.agg(F.array(*[
+            F.struct(F.lit(i).alias("posicion"), F.lit(f.name).alias("columna"),
+                     F.lit(f.dataType.simpleString()).alias("tipo"),
+                     F.count_if(F.col(f.name).isNull()).alias("nulos"))
+            for i, f in enumerate(columns, 1)]).alias("columnas")).select(
+            F.lit(table).alias("tabla"), F.inline("columnas")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def warehouse_reset(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                    root: str | None = None) -> DataFrame:
+    """Load, empty everything but the scenarios, load again, and count the rows at each point."""
+    root = root or fresh_dir(spark, "warehouse")
+    before = _load(spark, base_dir, as_of, root).warehouse.row_counts()
+    warehouse = whl.Warehouse(spark, root)
+    warehouse.reset()
+    emptied = warehouse.row_counts()
+    after = _load(spark, base_dir, as_of, root).warehouse.row_counts()
+    return spark.createDataFrame(
+        [(table, n, emptied[table], after[table]) for table, n in before.items()],
+        "tabla string, filas_antes bigint, filas_reinicio bigint, filas_despues bigint")
+
+
+def incremental_warehouse_load(spark: SparkSession, base_dir: str, root: str | None = None,
+                               first: dt.date = DEFAULT_AS_OF, second: dt.date = SECOND_AS_OF
+                               ) -> DataFrame:
+    """Load the first extract, then what the sources gained, and return the facts of both."""
+    root = root or fresh_dir(spark, "warehouse")
+    _load(spark, base_dir, first, root)
+    warehouse = whl.load(spark, GrownSources(spark, base_dir), root, second).warehouse
+    return whl.keyed_facts(warehouse).select(
+        "id_interaccion", "carga", "fecha", "id_fecha_hora", "id_usuario", "nombre",
+        "tipo_membresia", *star.LOCATION_KEY, "id_ubicacion", "id_cancion_origen", "id_cancion",
+        *star.DEVICE_KEY, "id_dispositivo", "tiempo_reproduccion", "dio_like", "dio_dislike",
+        "descargada")
+
+
+def reject_replay(spark: SparkSession, base_dir: str, root: str | None = None,
+                  first: dt.date = DEFAULT_AS_OF, second: dt.date = SECOND_AS_OF) -> DataFrame:
+    """Load the first extract, then retry its rejected events over the grown sources."""
+    root = root or fresh_dir(spark, "warehouse")
+    _load(spark, base_dir, first, root)
+    return whl.replay_rejects(spark, GrownSources(spark, base_dir), root, second)
+
+
 # ------------------------------------------------------------- marts over the star
 
 def star_marts(wh: whl.Warehouse) -> dict[str, DataFrame]:
@@ -122,7 +182,9 @@ def _acquisition_rows(src: SourceTables, as_of: dt.date) -> DataFrame:
 
 
 def _projection_rows(src: SourceTables, as_of: dt.date) -> DataFrame:
-    proj = star.scenario_projection(star.monthly_baseline(star.interaction_facts(src)), as_of)
+    work_dir(src.spark)
+    daily = star.daily_counts(star.interaction_facts(src))
+    proj = star.scenario_projection(star.monthly_baseline(daily), as_of)
     members = star.user_members(src.usuario).select("id_usuario", "tipo_membresia")
     return proj.join(members, "id_usuario")
 

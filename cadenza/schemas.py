@@ -107,3 +107,10 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         "id_log bigint, id_fecha_hora bigint, entidad_afectada string, tipo_error string, "
         "detalle_error string, severidad int, id_interaccion bigint"),
 }
+
+# Columns that the jobs keep beside those of the warehouse's data model.
+STORAGE_COLUMNS = {
+    "hechos_interacciones": ["id_cancion_origen", "mes_particion"],
+    "hechos_adquisicion": ["fecha_sustituta"],
+    "hechos_data_quality": ["id_interaccion"],
+}

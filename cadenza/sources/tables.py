@@ -38,3 +38,27 @@ class SourceTables:
         if name in SOURCE_SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+# Tables with what the sources gained after the first extract.
+SECOND_EXTRACT = {"usuario": "usuario_nuevo", "cancion": "cancion_nueva", "fecha": "fecha_nueva",
+                  "interacciones": "interacciones_nuevas"}
+
+
+class GrownSources(SourceTables):
+    """The source tables after their second extract.
+
+    Its rows replace those with the same id (the first column). Events are never replaced, only
+    added with higher ids, so that a filter on new events reads no old ones.
+    """
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = super().__getattr__(name)
+        if name not in SECOND_EXTRACT:
+            return table
+        added = self.spark.read.schema(table.schema).parquet(
+            table_path(self.base_dir, SECOND_EXTRACT[name]))
+        if name != "interacciones":
+            key = table.columns[0]
+            table = table.join(added.select(key), key, "left_anti")
+        return table.unionByName(added)

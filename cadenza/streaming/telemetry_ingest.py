@@ -22,10 +22,14 @@ from cadenza.schemas import SOURCE_SCHEMAS
 BATCH_SHIFT = 36  # event id = batch_id * 2^36 + position within the batch
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, batch_id: int, id_col: str) -> DataFrame | None:
+    """Ids written by earlier batches; None before the first. A batch may have written no row."""
     try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+        return spark.read.schema(f"{id_col} bigint, batch_id bigint").parquet(path).where(
+            F.col("batch_id") < batch_id)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -71,7 +75,8 @@ class TelemetryIngest:
                              F.date_format("t", "HH:mm:ss.SSSSSS").alias("hora"),
                              F.dayofmonth("t").alias("dia"), F.month("t").alias("mes"),
                              F.year("t").alias("anio")))
-            for known in (self.existing_times, _earlier(spark, self.path("fecha"), batch_id)):
+            for known in (self.existing_times,
+                          _earlier(spark, self.path("fecha"), batch_id, "id_fecha")):
                 if known is not None:
                     times = times.join(known.select("id_fecha"), "id_fecha", "left_anti")
             _write(times, self.path("fecha"), batch_id)
@@ -80,7 +85,8 @@ class TelemetryIngest:
                                      "idioma_dispositivo", "tipo_conexion"
                                      ).dropDuplicates(["id_dispositivo"])
             for known in (self.existing_devices,
-                          _earlier(spark, self.path("dispositivo"), batch_id)):
+                          _earlier(spark, self.path("dispositivo"), batch_id,
+                                   "id_dispositivo")):
                 if known is not None:
                     devices = devices.join(known.select("id_dispositivo"), "id_dispositivo",
                                            "left_anti")

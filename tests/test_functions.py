@@ -1,6 +1,8 @@
 """Column helpers and small operators on rows built here, including odd ones."""
 
 import datetime as dt
+import unicodedata
+
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -30,6 +32,13 @@ def test_leap_day_age(spark):
 def test_fold_and_strip(spark):
     assert one(spark, fold_accents(F.col("v")), " São Paulo ") == "sao paulo"
     assert one(spark, fold_accents(F.col("v")), "Mork Øst") == "mork øst"
+
+
+def test_folding_equals_decomposition_without_marks(spark):
+    for text in ["ガギぐ", "Ṩ ǭ ΐ й", "한국어 각 가", "Å \u212b", "بِسْ", "日本"]:
+        decomposed = unicodedata.normalize("NFD", text.lower())
+        expected = "".join(c for c in decomposed if not unicodedata.combining(c))
+        assert one(spark, fold_accents(F.col("v")), text) == expected
     assert one(spark, strip_ws(F.col("v")), "\t  x y \n") == "x y"
 
 
