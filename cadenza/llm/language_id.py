@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.staging import prepare_python
+from cadenza.llm.staging import prepare_python, worker_table
 
 WORD = r"\p{L}+"
 UNDETERMINED = "und"
@@ -119,6 +120,10 @@ class WordScores(dict):
                 self.table = np.concatenate([self.table, more])
 
 
+def scores_of(shared: Broadcast) -> WordScores:
+    return WordScores(shared.value)
+
+
 def identify(text: str | None, scores: WordScores, word: regex.Pattern) -> tuple[str, float]:
     """Most probable language and its probability; a tie goes to the first language by name."""
     words = word.findall(text.lower()) if text else []
@@ -142,7 +147,7 @@ def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Colu
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores, word = WordScores(shared.value), regex.compile(WORD)
+        scores, word = worker_table(scores_of, shared), regex.compile(WORD)
         for texts in batches:
             yield pd.DataFrame([identify(text, scores, word) for text in texts],
                                columns=["lang_pred", "score"])

@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,21 +24,23 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from cadenza.llm.staging import BROADCAST_ROWS, prepare_python, written
+from cadenza.llm.staging import BROADCAST_ROWS, prepare_python, worker_table, written
 
 # Tokens after which the mixture should match its target, and tokens packed by one task.
 WINDOW_TOKENS = 64 * 2048
 SHARD_TOKENS = 4_000_000
 
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-REMEMBERED_PIECES = 500_000
+REMEMBERED_WORDS = 500_000
 
 # Texts with other letters, or with what may be a special token, are encoded as a whole.
 NOT_SIMPLE = regex.compile(r"[^\x09-\x0D\x20-\x7E\xA1-ɏ]|<\|")
 
 
-class PieceIds(dict):
-    """Maps a lower-cased piece of text to its token ids, as 16-bit or 32-bit numbers."""
+class WordIds(dict):
+    """Maps a lower-cased word, with the marks around it, to its ids (16-bit or 32-bit numbers).
+
+    No token of the vocabulary reaches across blanks, so most texts are looked up word by word.
+    """
 
     def __init__(self, vocabulary_path: str):
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
@@ -50,24 +51,21 @@ class PieceIds(dict):
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
+    def whole(self, text: str) -> bytes:
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        if len(piece) < 100:
-            self[piece] = ids
+        ids = self.whole(word)
+        if len(word) < 100:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if NOT_SIMPLE.search(text):
-            return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return b"".join(map(self.__getitem__, PIECES.findall(text.lower())))
-
-
-@lru_cache(maxsize=2)
-def piece_ids(vocabulary_path: str) -> PieceIds:
-    """One table for each worker process and vocabulary."""
-    return PieceIds(vocabulary_path)
+            return self.whole(text)
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 def token_ids(docs: DataFrame, vocabulary_path: str, separator: int) -> DataFrame:
@@ -81,11 +79,11 @@ def token_ids(docs: DataFrame, vocabulary_path: str, separator: int) -> DataFram
         "ids", BinaryType())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = piece_ids(vocabulary_path)
-        end, width = table.packed([separator]), table.kind().itemsize
+        words = worker_table(WordIds, vocabulary_path)
+        end, width = words.packed([separator]), words.kind().itemsize
         sent = defaultdict(int)
         for batch in batches:
-            ids = [table.encode(text) + end for text in batch.column("text").to_pylist()]
+            ids = [words.encode(text) + end for text in batch.column("text").to_pylist()]
             sizes, before = [len(i) // width for i in ids], []
             for source, size in zip(batch.column("source").to_pylist(), sizes):
                 before.append(sent[source])

@@ -6,6 +6,9 @@ before it, and a text that has been read and digested once is not read again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,16 @@ def prepare_python(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
+@lru_cache(maxsize=1)
+def worker_table(make: Callable, *source):
+    """The one large table that a Python worker keeps from task to task.
+
+    The table of the next operator takes its place, so that a chain of them needs no more memory
+    than the largest one.
+    """
+    return make(*source)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` into a new shared folder and return it as a table read from there."""
     spark = df.sparkSession
