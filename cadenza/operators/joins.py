@@ -66,8 +66,10 @@ def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str
                                   *[F.col(c).alias(f"_h_{c}") for c in value_cols]))
         tagged = tagged.join(F.broadcast(hot_part), tagged[big_key] == F.col("_hk"), "left")
 
-    cold = lookup.select(F.col(lookup_key).cast(key_type).alias("_ck"),
-                         F.lit(0).alias("_cs"),
+    # Always 0, but computed: a constant would be folded into a filter, and rows would be dealt
+    # by the key alone.
+    no_spread = F.pmod(F.hash(lookup_key), F.lit(1))
+    cold = lookup.select(F.col(lookup_key).cast(key_type).alias("_ck"), no_spread.alias("_cs"),
                          *[F.col(c).alias(f"_c_{c}") for c in value_cols])
     joined = tagged.join(cold, (tagged[big_key] == F.col("_ck")) &
                          (tagged["_spread"] == F.col("_cs")), "left")
