@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from cadenza.llm.components import component_roots
 from cadenza.llm.exact_dedup import frequent_hashes
-from cadenza.llm.staging import BROADCAST_ROWS, prepare_python, without_rows, written
+from cadenza.llm.staging import BROADCAST_ROWS, prepare_python, without_rows, worker_table, written
 
 WIDTH = 5
 PERCENT = 80
@@ -72,6 +72,7 @@ def sketch_column(text: Column, width: int, percent: int) -> Column:
     """
     @F.arrow_udf("n long, signature binary, first array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
+        worker_table.cache_clear()  # an earlier operator's, which is not needed any more
         sizes, signatures, firsts = [], [], []
         for text in texts.to_pylist():
             found = shingles(text, width)

@@ -121,7 +121,10 @@ class WordScores(dict):
 
 
 def scores_of(shared: Broadcast) -> WordScores:
-    return WordScores(shared.value)
+    scores = WordScores(shared.value)
+    # The worker would keep the model as long as it lives. If it is needed again, it is read again.
+    vars(shared).pop("_value", None)
+    return scores
 
 
 def identify(text: str | None, scores: WordScores, word: regex.Pattern) -> tuple[str, float]:
