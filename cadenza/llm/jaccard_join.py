@@ -10,6 +10,8 @@ distance of at most 0.2. Regions gather the texts that can be that close:
 * A region is named by its smallest text, so texts that share many shingles share one region.
 * Texts that crowd together only because of a much repeated passage are dealt out once more, with
   the shingles of such passages last.
+* Most texts of a region are not close enough. A bitmap of a thirtieth of a set's size bounds the
+  distance from below, so only sets that can be linked travel to their region as a whole.
 * Within a region texts are pivots. Texts within 0.2 of the pivot are linked to it. By the
   triangle inequality only texts beyond that, and texts at most 0.2 nearer than those, can have
   links that are still unknown; they form a smaller region, which is joined in the same way.
@@ -30,6 +32,7 @@ from pyspark.sql.window import Window
 from cadenza.llm.components import component_roots
 from cadenza.llm.exact_dedup import frequent_hashes
 from cadenza.llm.staging import BROADCAST_ROWS, prepare_python, without_rows, worker_table, written
+from cadenza.operators.joins import hot_keys, lookup_join
 
 WIDTH = 5
 PERCENT = 80
@@ -64,28 +67,40 @@ def least_overlap(size, percent: int):
     return (size * percent + 99) // 100
 
 
+def parity_bits(values: np.ndarray) -> np.ndarray:
+    """A bit for each remainder of the hashes, set where an odd number of them leave it.
+
+    Sets differ in at least as many shingles as their bits do. There are twice as many bits as
+    shingles or more, always a power of two.
+    """
+    length = max(64, 1 << (2 * len(values) - 1).bit_length())
+    return np.packbits(np.bincount(values & (length - 1), minlength=length).astype(np.uint8) & 1)
+
+
 def sketch_column(text: Column, width: int, percent: int) -> Column:
-    """Set size, a signature of the whole set, and the set's first shingles in hash order.
+    """Set size, signature and parity bits of the whole set, and its first shingles in hash order.
 
     Of the first n - overlap + 1 + n / 20 shingles, linked texts share at least 1 + n / 20, with
     the smaller of their sizes as n.
     """
-    @F.arrow_udf("n long, signature binary, first array<long>")
+    @F.arrow_udf("n long, signature binary, bits binary, first array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
         worker_table.cache_clear()  # an earlier operator's, which is not needed any more
-        sizes, signatures, firsts = [], [], []
+        sizes, signatures, bits, firsts = [], [], [], []
         for text in texts.to_pylist():
             found = shingles(text, width)
             n = len(found)
             sizes.append(n)
             signatures.append(xxhash.xxh3_128_digest(found.tobytes()))
+            bits.append(parity_bits(found).tobytes())
             firsts.append(found[:first_length(n, percent)])
         ends = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
         values = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()),
+             pa.array(bits, pa.binary()),
              pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))],
-            ["n", "signature", "first"])
+            ["n", "signature", "bits", "first"])
 
     return sketch(text.cast("binary"))
 
@@ -99,7 +114,7 @@ def set_column(text: Column, width: int) -> Column:
             [pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), pa.array(sets, pa.binary())],
             ["signature", "shingles"])
 
-    return whole(text.cast("binary"))
+    return whole.asNondeterministic()(text.cast("binary"))
 
 
 def first_length(size: int, percent: int) -> int:
@@ -107,19 +122,23 @@ def first_length(size: int, percent: int) -> int:
     return size - least_overlap(size, percent) + 1 + size // 20
 
 
-def rare_first_column(whole_set: Column, common: np.ndarray, percent: int) -> Column:
-    """A set's first shingles when those in the sorted array ``common`` come last."""
-    @F.arrow_udf("array<long>")
-    def first(sets: pa.Array) -> pa.Array:
-        rows = []
-        for packed in sets.to_pylist():
-            values = np.frombuffer(packed, np.int64)
+def rare_first_column(text: Column, width: int, common: np.ndarray, percent: int) -> Column:
+    """Like ``sketch_column``, with the shingles in the sorted array ``common`` last; no bits."""
+    @F.arrow_udf("signature binary, n long, first array<long>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        signatures, sizes, firsts = [], [], []
+        for text in texts.to_pylist():
+            values = shingles(text, width)
             is_common = np.isin(values, common)
             ordered = np.concatenate([values[~is_common], values[is_common]])
-            rows.append(ordered[:first_length(len(values), percent)])
-        return pa.array(rows, pa.list_(pa.int64()))
+            signatures.append(xxhash.xxh3_128_digest(values.tobytes()))
+            sizes.append(len(values))
+            firsts.append(ordered[:first_length(len(values), percent)])
+        return pa.StructArray.from_arrays(
+            [pa.array(signatures, pa.binary()), pa.array(sizes, pa.int64()),
+             pa.array(firsts, pa.list_(pa.int64()))], ["signature", "n", "first"])
 
-    return first(whole_set)
+    return sketch.asNondeterministic()(text.cast("binary"))
 
 
 def frequent_shingles(sketches: DataFrame) -> DataFrame:
@@ -157,7 +176,56 @@ def region_members(regions: DataFrame) -> DataFrame:
     """The rows of all regions that hold two texts or more, with the region's ``count``."""
     regions = written(regions, "regions")
     sizes = regions.groupBy("region").count().where(F.col("count") > 1)
-    return written(regions.join(sizes, "region"), "members")
+    counted = lookup_join(regions, sizes, "region", "region", hot_keys(regions, ["region"])["region"])
+    return written(counted.where(F.col("count").isNotNull()), "members")
+
+
+def possible_groups(nodes: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int
+                    ) -> np.ndarray:
+    """For each text the smallest one that a chain of possible links reaches.
+
+    Linked texts differ in (100 - percent) / (100 + percent) of their summed sizes at most.
+    """
+    order = np.lexsort((nodes, sizes))
+    ordered, lengths = sizes[order], np.array([len(bits[at]) for at in order])
+    group = nodes[order]
+    for length in np.unique(lengths):
+        first, end = np.searchsorted(lengths, [length, length + 1])
+        last = np.searchsorted(ordered, ordered[end - 1] * 100 // percent, "right")
+        rows = np.zeros((last - first, length), np.uint8)
+        for row, at in zip(rows, order[first:last]):
+            # Halves laid over each other give the bits for half as many remainders.
+            row[:] = np.bitwise_xor.reduce(np.frombuffer(bits[at], np.uint8).reshape(-1, length))
+        for at in range(first, end):
+            upto = np.searchsorted(ordered, ordered[at] * 100 // percent, "right")
+            if upto <= at + 1:
+                continue
+            apart = np.bitwise_count(rows[at - first + 1:upto - first] ^ rows[at - first]).sum(
+                axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (ordered[at + 1:upto] + ordered[at]) * (100 - percent)
+            if near.any():
+                joined = np.append(group[at + 1:upto][near], group[at])
+                group[np.isin(group, joined)] = joined.min()
+    result = np.empty_like(group)
+    result[order] = group
+    return result
+
+
+def possible_links(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(region, node) for the texts of regions that can be linked to another one there.
+
+    The new regions are named by their smallest text, so that those found twice are one.
+    """
+    def close(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_numpy()
+        groups = possible_groups(nodes, table["n"].to_numpy(), table["bits"].to_pylist(), percent)
+        names, at, counts = np.unique(groups, return_inverse=True, return_counts=True)
+        shared = counts[at] > 1
+        return pa.table({"region": groups[shared], "node": nodes[shared]})
+
+    return members.select("region", "node").join(
+        sketches.select("node", "n", "bits"), "node").groupBy("region").applyInArrow(
+        close, "region long, node long").distinct()
 
 
 def overlaps(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pivot: int) -> np.ndarray:
@@ -299,31 +367,38 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
     frequent = frequent_shingles(distinct)
     members = region_members(shared_regions(distinct, frequent, percent))
 
-    open_nodes = written(groups.select("signature", "node", "node_id").join(
-        members.select("node").distinct(), "node"), "open-texts")
-    few = open_nodes.count() <= BROADCAST_ROWS
-    side = F.broadcast if few else (lambda table: table.hint("shuffle_hash"))
-    ids = side(open_nodes.select(F.col("node_id").alias("id")).distinct())
-    texts = docs.join(ids, docs[id_col].eqNullSafe(ids["id"]), "left_semi").select(
-        set_column(F.col(text_col), width).alias("s")).select("s.*")
-    sets = written(texts.join(side(open_nodes.select("signature", "node")), "signature")
-                   .select("node", "shingles"), "shingle-sets")
+    def read_again(nodes: DataFrame, digest: Column, name: str) -> DataFrame:
+        """``digest``, which has a signature, of the texts that ``nodes`` lists.
+
+        It must not be deterministic: Spark would test its signature for null on all texts first.
+        """
+        wanted = written(groups.select("signature", "node", "node_id").join(
+            nodes.select("node").distinct(), "node"), "open-texts")
+        few = wanted.count() <= BROADCAST_ROWS
+        side = F.broadcast if few else (lambda table: table.hint("shuffle_hash"))
+        ids = side(wanted.select(F.col("node_id").alias("id")).distinct())
+        texts = docs.join(ids, docs[id_col].eqNullSafe(ids["id"]), "left_semi").select(
+            digest.alias("s")).select("s.*")
+        return written(texts.join(side(wanted.select("signature", "node")), "signature")
+                       .drop("signature"), name)
 
     is_large = F.col("count") > REGION_ROWS
-    links = joined_regions(members.where(~is_large), sets, ["region"], percent)
+    close = possible_links(members.where(~is_large), distinct, percent)
     crowded = members.where(is_large)
     if not crowded.isEmpty():
         # These texts met in a passage that very many share. Order that passage last.
         common = np.sort(np.array([r["hash"] for r in frequent.collect()], np.int64))
-        again = sets.join(crowded.select("node").distinct(), "node").select(
-            "node", (F.octet_length("shingles") / 8).cast("long").alias("n"),
-            rare_first_column(F.col("shingles"), common, percent).alias("first"))
-        again = written(again, "rare-first")
+        again = read_again(crowded, rare_first_column(F.col(text_col), width, common, percent),
+                           "rare-first")
         members = region_members(shared_regions(again, frequent_shingles(again), percent))
-        links = links.union(joined_regions(members.where(~is_large), sets, ["region"], percent))
-        large = members.where(is_large).select("region", "node")
-        if not large.isEmpty():
-            links = links.union(large_region_links(large, sets, percent))
+        close = close.union(possible_links(members.where(~is_large), distinct, percent)).union(
+            members.where(is_large).select("region", "node")).distinct()
+    members = region_members(close)
+    sets = read_again(members, set_column(F.col(text_col), width), "shingle-sets")
+    links = joined_regions(members.where(~is_large), sets, ["region"], percent)
+    large = members.where(is_large).select("region", "node")
+    if not large.isEmpty():
+        links = links.union(large_region_links(large, sets, percent))
     roots = component_roots(links)
 
     joined = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -209,3 +209,19 @@ def test_region_links_are_fewer_than_its_texts_and_connect_the_same_groups():
     assert set(found) | {(b, a) for a, b in found} <= set(every) | {(b, a) for a, b in every}
     assert groups(found) == groups(every)
     assert len(found) < len(sets) < len(every)
+
+
+def test_possible_groups_keep_all_links_together():
+    draw = np.random.default_rng(3)
+    base = [draw.integers(-1 << 62, 1 << 62, size) for size in (1, 7, 33, 64, 500)]
+    sets = [np.unique(np.concatenate([b[draw.random(len(b)) < share], draw.integers(0, 1 << 62, 1)]))
+            for b in base for share in (0.8, 0.95, 1, 1) for _ in range(6)]
+    nodes, sizes = draw.permutation(len(sets)), np.array([len(s) for s in sets])
+    groups = jaccard_join.possible_groups(
+        nodes, sizes, [jaccard_join.parity_bits(s).tobytes() for s in sets], 80)
+    for one, a in enumerate(sets):
+        for other, b in enumerate(sets):
+            common = len(np.intersect1d(a, b))
+            if 100 * common >= 80 * (len(a) + len(b) - common):
+                assert groups[one] == groups[other] <= nodes[one]
+    assert len(set(groups)) > len(base)
