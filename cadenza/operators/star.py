@@ -73,9 +73,9 @@ def user_members(usuario: DataFrame) -> DataFrame:
 def device_members(dispositivo: DataFrame) -> DataFrame:
     """Distinct (type, OS, locale), nulls equal, plus the aggregate sentinel device."""
     spark = dispositivo.sparkSession
-    members = dispositivo.select(*DEVICE_KEY).dropDuplicates(DEVICE_KEY)
+    members = dispositivo.select(*DEVICE_KEY)
     sentinel = spark.createDataFrame([SENTINEL_DEVICE], members.schema)
-    return members.unionByName(sentinel)
+    return members.unionByName(sentinel).dropDuplicates(DEVICE_KEY)
 
 
 def songs_with_author(cancion: DataFrame, usuario: DataFrame) -> DataFrame:

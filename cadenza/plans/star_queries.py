@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.dates import calendar_attributes
 
+from cadenza.operators import charts
 from cadenza.operators import friction as fr
 from cadenza.operators import keys
 from cadenza.operators import star
@@ -45,6 +46,35 @@ def reject_log(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_O
     return star.reject_rows(resolved, as_of)
 
 
+def song_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most played songs of every country and month; identical songs are one."""
+    s = _src(spark, base_dir)
+    plays = star.interaction_facts(s).groupBy(
+        "pais", F.trunc("fecha", "month").alias("mes"), "id_cancion_origen").count()
+    merged = plays.join(star.representative_songs(s.cancion, s.usuario), "id_cancion_origen")
+    return charts.monthly_charts(merged.groupBy("pais", "mes", "id_cancion").agg(
+        F.sum("count").alias("reproducciones")))
+
+
+def consumption_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a country's use departs from its level of the four weeks before."""
+    work_dir(spark)
+    daily = star.interaction_facts(_src(spark, base_dir)).groupBy("pais", "fecha").agg(
+        F.count(F.lit(1)).alias("eventos")).checkpoint()
+    return charts.unusual_days(daily)
+
+
+def sentinel_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user that projections refer to and the device that sign-up facts refer to."""
+    s = _src(spark, base_dir)
+    user = star.user_members(s.usuario).where(F.col("id_usuario") == star.SENTINEL_USER[0])
+    same = [F.col(c) == value for c, value in zip(star.DEVICE_KEY, star.SENTINEL_DEVICE)]
+    device = star.device_members(s.dispositivo).where(same[0] & same[1] & same[2])
+    return user.withColumn("dimension", F.lit("dim_usuario")).unionByName(
+        device.withColumn("dimension", F.lit("dim_dispositivo")), allowMissingColumns=True).select(
+        "dimension", *user.columns, *star.DEVICE_KEY)
+
+
 def event_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.event_flags(_src(spark, base_dir).interacciones)
 
