@@ -53,7 +53,10 @@ class TelemetryIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = telemetry.parse_bodies(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # One file is one task to read; parsing takes far longer and is spread over the cluster.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parsed = telemetry.parse_bodies(batch.repartition(tasks)).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
             _write(parsed.where(F.col("motivo").isNotNull())
                    .select("recibido_en", "cuerpo", "motivo"), self.path("cuarentena"), batch_id)

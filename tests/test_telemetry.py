@@ -32,3 +32,10 @@ def test_ages_of_upserted_users_follow_the_birthdate(spark):
     found = {tuple(r) for r in upsert_users(known, raw, dt.date(2025, 1, 1)).collect()}
     assert found == {("a", None, 174, "35+", "premium"), ("b", "kept", 4, "y", "normal"),
                      ("c", "cy", -5, "Menor de edad", "Gratuito"), ("d", "di", 0, "Desconocido", "Gratuito")}
+
+
+def test_each_field_type_is_read_once_for_a_body(spark):
+    raw = spark.createDataFrame([(dt.datetime(2024, 5, 1), body(1))],
+                                "recibido_en timestamp_ntz, cuerpo string")
+    plan = telemetry.parse_bodies(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant(") == 1 + len(telemetry.REQUIRED) + len(telemetry.CONTEXT) + 2
