@@ -23,6 +23,9 @@ from cadenza.sources.tables import GrownSources, SourceTables
 # Load date of the second extract, the day after its events end.
 SECOND_AS_OF = dt.date(2025, 2, 1)
 
+# Events in one partition of the cube, where each gives up to 24 rows in memory.
+CUBE_EVENTS = 100_000
+
 MART_TABLES = {
     "dm_rendimiento_contenido": mt.CONTENT_KEYS,
     "dm_adquisicion_usuarios": mt.ACQUISITION_KEYS,
@@ -205,12 +208,15 @@ def scenario_mart(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
 
 def listening_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plays, listeners, seconds and likes at every level of time, place and genre."""
-    facts = star.facts_with_song(SourceTables(spark, base_dir)).select(
+    src = SourceTables(spark, base_dir)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     src.interacciones.count() // CUBE_EVENTS + 1)
+    facts = star.facts_with_song(src).select(
         F.year("fecha").alias("anio"), F.quarter("fecha").alias("trimestre"),
         F.month("fecha").alias("mes"), "continente", "pais", "genero", "id_usuario",
         F.col("tiempo_reproduccion").alias("segundos"), F.col("dio_like").alias("likes"))
     return cube(facts, [["anio", "trimestre", "mes"], ["continente", "pais"], ["genero"]],
-                "id_usuario", ["segundos", "likes"], "reproducciones", "oyentes")
+                "id_usuario", ["segundos", "likes"], "reproducciones", "oyentes", partitions)
 
 
 def mart_reconciliation(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF
