@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import split_clean_lines, whitespace_tokens
 from cadenza.operators.joins import hot_keys, lookup_join
+from cadenza.session import work_dir
 
 # Sentiment lexicon: word -> weight (lower-case, accents kept).
 LEXICON = {
@@ -26,6 +27,8 @@ NEGATIVE = "Negativo / Melancólico"
 NEUTRAL = "Neutro / Académico"
 # A term is a maximal run of 2+ letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# Language models of up to this many features are sent to every task; larger ones are shuffled.
+BROADCAST_FEATURES = 500_000
 UNKNOWN_LANGUAGE = "unknown"
 
 
@@ -87,13 +90,11 @@ def language_text(text: Column) -> Column:
 def language_features(padded: Column) -> Column:
     """Character trigrams plus whole words of a ``language_text`` column.
 
-    ``padded`` must be a column reference (not an expression): it is read once per
-    trigram inside the lambda, and Spark does not hoist expressions out of lambdas.
+    Trigrams are found by a pattern that moves on by one character, in time proportional to the
+    text; taking substrings by position would count from the start of the text for each.
     """
-    n = F.length(padded)
-    grams = F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2),
-                                       lambda i: F.concat(F.lit("c:"), F.substring(padded, i, 3)))
-                   ).otherwise(F.array().cast("array<string>"))
+    grams = F.transform(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1),
+                        lambda g: F.concat(F.lit("c:"), g))
     words = F.transform(F.filter(F.split(F.trim(padded), " "), lambda w: F.length(w) > 0),
                         lambda w: F.concat(F.lit("w:"), w))
     return F.concat(F.filter(grams, lambda g: g != "c:   "), words)
@@ -110,18 +111,22 @@ class LanguageModel:
 
     ``weights`` holds one row per (feature, language) seen in training with
     log P(feature | language) minus the language's unseen-feature log probability;
-    ``languages`` holds each language's log prior and unseen-feature log probability.
+    ``languages`` holds each language's log prior and unseen-feature log probability;
+    ``features`` is the number of distinct features.
     """
 
-    def __init__(self, weights: DataFrame, languages: list[tuple[str, float, float]]):
+    def __init__(self, weights: DataFrame, languages: list[tuple[str, float, float]],
+                 features: int):
         self.weights = weights
+        self.features = features
         self.languages = languages
 
     @staticmethod
     def fit(corpus: DataFrame, label: str = "idioma_etiqueta") -> "LanguageModel":
         labelled = corpus.where(F.col(label).isNotNull())
         feats = _features(labelled.select(F.col(label).alias("idioma"), "texto"), "idioma")
-        counts = feats.groupBy("idioma", "g").agg(F.count(F.lit(1)).alias("c"))
+        work_dir(corpus.sparkSession)
+        counts = feats.groupBy("idioma", "g").agg(F.count(F.lit(1)).alias("c")).checkpoint()
         vocab = counts.select("g").distinct().count()
         totals = counts.groupBy("idioma").agg(F.sum("c").alias("total"))
         docs = labelled.groupBy(F.col(label).alias("idioma")).count()
@@ -135,24 +140,25 @@ class LanguageModel:
             "g", "idioma",
             (F.log((F.col("c") + 1.0) / F.element_at(size, F.col("idioma")))
              - F.element_at(default, F.col("idioma"))).alias("delta"))
-        return LanguageModel(weights, languages)
+        return LanguageModel(weights, languages, vocab)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """(ruta, idioma) for every document; 'unknown' when it has no features."""
-        feats = (_features(docs, "ruta")
-                 .groupBy("ruta", "g").agg(F.count(F.lit(1)).alias("n")))
-        partial = (feats.join(self.weights, "g")
-                   .groupBy("ruta", "idioma").agg(F.sum(F.col("n") * F.col("delta")).alias("s"))
-                   .groupBy("ruta").agg(F.map_from_entries(F.collect_list(
-                       F.struct("idioma", "s"))).alias("parcial")))
-        totals = feats.groupBy("ruta").agg(F.sum("n").alias("total"))
-        base = docs.select("ruta").join(totals, "ruta", "left").join(partial, "ruta", "left")
-        langs = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(l).alias("l"))
-                          for l, p, d in sorted(self.languages)])
-        scored = F.array_max(F.transform(langs, lambda x: F.struct(
-            (x["p"] + F.col("total") * x["d"]
-             + F.coalesce(F.try_element_at(F.col("parcial"), x["l"]), F.lit(0.0))).alias("score"),
-            x["l"].alias("l"))))
+        names = sorted(name for name, _, _ in self.languages)
+        weights = self.weights.groupBy("g").agg(*[
+            F.sum(F.when(F.col("idioma") == name, F.col("delta")).otherwise(0.0)).alias(f"_d{i}")
+            for i, name in enumerate(names)])
+        if self.features <= BROADCAST_FEATURES:
+            weights = F.broadcast(weights)
+        # One row per feature holds all languages, so texts are added up where they are read.
+        sums = _features(docs, "ruta").join(weights, "g", "left").groupBy("ruta").agg(
+            F.count(F.lit(1)).alias("total"),
+            *[F.coalesce(F.sum(f"_d{i}"), F.lit(0.0)).alias(f"_d{i}") for i in range(len(names))])
+        base = docs.select("ruta").join(sums, "ruta", "left")
+        scored = F.array_max(F.array(*[
+            F.struct((F.lit(p) + F.col("total") * d + F.col(f"_d{i}")).alias("score"),
+                     F.lit(name).alias("l"))
+            for i, (name, p, d) in enumerate(sorted(self.languages))]))
         return base.select("ruta", F.when(F.coalesce(F.col("total"), F.lit(0)) > 0,
                                           scored["l"]).otherwise(F.lit(UNKNOWN_LANGUAGE))
                            .alias("idioma"))

@@ -2,7 +2,7 @@
 
 import re
 
-from cadenza.operators import cube
+from cadenza.operators import cube, lyrics
 
 
 def exchanges(df):
@@ -17,3 +17,15 @@ def test_cube_makes_the_rows_of_a_member_where_the_member_is(spark):
     cells = {tuple(r) for r in found.collect()}
     assert len(cells) == found.count() == 11
     assert {(None, None, None, 3, 2, 13), (2024, None, "pop", 2, 1, 12), (2024, 1, None, 2, 2, 6)} <= cells
+
+
+def test_language_features_stay_with_their_text(spark):
+    # Texts made up for the test.
+    corpus = spark.createDataFrame([("el perro y la casa", "es"), ("the dog and the house", "en")],
+                                   "texto string, idioma_etiqueta string")
+    docs = spark.createDataFrame([("a", "la casa"), ("b", "the house"), ("c", "123"), ("d", "\U00020000\U00020001")],
+                                 "ruta string, texto string")
+    found = lyrics.LanguageModel.fit(corpus).predict(docs)
+    assert not [e for e in exchanges(found) if e.startswith("ruta") and re.search(r"\bg#", e)]
+    languages = {r["ruta"]: r["idioma"] for r in found.collect()}
+    assert (languages["a"], languages["b"], languages["c"]) == ("es", "en", "unknown")
