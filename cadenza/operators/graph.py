@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from cadenza.operators.joins import hot_keys, lookup_join
 from cadenza.operators.keys import dense_index
 from cadenza.operators.star import SONG_KEY
+from cadenza.session import stored
 
 USER = "usuario"
 SONG = "cancion"
 USER_PROPS = ["id_usuario", "nombre", "edad", "rango_edad", "tipo_membresia"]
+RELATIONS = ["reprodujo", "le_gusta", "no_le_gusta", "descargo", "es_autor"]
 JSON_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -38,7 +40,8 @@ def edges(facts_with_song: DataFrame, songs: DataFrame, node_table: DataFrame,
     """Weighted user->song edges (plays, likes, dislikes, downloads) and author->song.
 
     Facts are first aggregated per (user, song member); one hot song then has one
-    row per distinct listener, and its node id is broadcast by ``lookup_join``.
+    row per distinct listener, and its node id is broadcast by ``lookup_join``. A pair's weights
+    stay in one row until both node ids are found, and pairs are stored, as they are read twice.
     """
     pairs = (facts_with_song.groupBy("id_usuario", *SONG_KEY)
              .agg(F.count(F.lit(1)).cast("double").alias("reprodujo"),
@@ -47,25 +50,23 @@ def edges(facts_with_song: DataFrame, songs: DataFrame, node_table: DataFrame,
                   F.sum("descargada").cast("double").alias("descargo")))
     listened = pairs.select(
         F.col("id_usuario").alias("origen_clave"), song_key(*SONG_KEY).alias("destino_clave"),
-        F.explode(F.array(*[F.struct(F.lit(k).alias("tipo_relacion"), F.col(k).alias("peso"))
-                            for k in ["reprodujo", "le_gusta", "no_le_gusta", "descargo"]])
-                  ).alias("e")).select("origen_clave", "destino_clave", "e.*")
-    listened = listened.where(F.col("peso") > 0)
+        "reprodujo", "le_gusta", "no_le_gusta", "descargo")
     authored = songs.select(F.col("id_autor").alias("origen_clave"),
                             song_key(*SONG_KEY).alias("destino_clave"),
-                            F.lit("es_autor").alias("tipo_relacion"),
-                            F.lit(1.0).alias("peso")).dropDuplicates(
+                            F.lit(1.0).alias("es_autor")).dropDuplicates(
         ["origen_clave", "destino_clave"])
-    all_edges = listened.unionByName(authored)
+    linked = stored(listened.unionByName(authored, allowMissingColumns=True), "linked-nodes")
     user_ids = node_table.where(F.col("tipo") == USER).select(
         F.col("clave").alias("origen_clave"), F.col("id_nodo").alias("id_origen"))
     song_ids = node_table.where(F.col("tipo") == SONG).select(
         F.col("clave").alias("destino_clave"), F.col("id_nodo").alias("id_destino"))
-    hot = hot_keys(all_edges, ["origen_clave", "destino_clave"], skew_share)
-    with_src = lookup_join(all_edges, user_ids, "origen_clave", "origen_clave",
+    hot = hot_keys(linked, ["origen_clave", "destino_clave"], skew_share)
+    with_src = lookup_join(linked, user_ids, "origen_clave", "origen_clave",
                            hot["origen_clave"])
     with_dst = lookup_join(with_src, song_ids, "destino_clave", "destino_clave",
                            hot["destino_clave"])
     return with_dst.where(F.col("id_origen").isNotNull() & F.col("id_destino").isNotNull()
-                          ).select("id_origen", "id_destino", "origen_clave", "destino_clave",
-                                   "tipo_relacion", "peso")
+                          ).select(
+        "id_origen", "id_destino", "origen_clave", "destino_clave", F.inline(F.array(*[
+            F.struct(F.lit(k).alias("tipo_relacion"), F.col(k).alias("peso"))
+            for k in RELATIONS]))).where(F.col("peso") > 0)

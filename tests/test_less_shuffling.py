@@ -3,6 +3,7 @@
 import re
 
 from cadenza.operators import cube, lyrics
+from cadenza.plans import graph_queries
 
 
 def exchanges(df):
@@ -29,3 +30,7 @@ def test_language_features_stay_with_their_text(spark):
     assert not [e for e in exchanges(found) if e.startswith("ruta") and re.search(r"\bg#", e)]
     languages = {r["ruta"]: r["idioma"] for r in found.collect()}
     assert (languages["a"], languages["b"], languages["c"]) == ("es", "en", "unknown")
+
+
+def test_linked_nodes_are_stored_before_they_are_read_twice(spark, small_dir):
+    assert any("linked-nodes" in f for f in graph_queries.graph_edges(spark, small_dir).inputFiles())
