@@ -17,7 +17,7 @@ from cadenza.plans import star_queries as sq
 from cadenza.plans import warehouse as whl
 from cadenza.plans.star_queries import DEFAULT_AS_OF
 from cadenza.schemas import STORAGE_COLUMNS, WAREHOUSE_SCHEMAS
-from cadenza.session import fresh_dir, work_dir
+from cadenza.session import fresh_dir, stored, work_dir
 from cadenza.sources.tables import GrownSources, SourceTables
 
 # Load date of the second extract, the day after its events end.
@@ -172,10 +172,11 @@ def refresh_marts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
 
 # ------------------------------------------------------------- marts from the sources
 
-def _content_from_sources(src: SourceTables) -> tuple[DataFrame, DataFrame]:
-    facts = star.facts_with_song(src)
-    partials = mt.content_partials(facts, ["fecha", "continente", "pais", *star.SONG_KEY])
-    return mt.content_mart(partials), facts
+def _content_from_facts(facts: DataFrame) -> DataFrame:
+    # The first day of a month stands for all its days, which the mart does not tell apart.
+    monthly = facts.withColumn("fecha", F.trunc("fecha", "month"))
+    return mt.content_mart(mt.content_partials(
+        monthly, ["fecha", "continente", "pais", *star.SONG_KEY]))
 
 
 def _acquisition_rows(src: SourceTables, as_of: dt.date) -> DataFrame:
@@ -184,16 +185,17 @@ def _acquisition_rows(src: SourceTables, as_of: dt.date) -> DataFrame:
             .join(src.usuario.select("id_usuario", "tipo_membresia", "rango_edad"), "id_usuario"))
 
 
-def _projection_rows(src: SourceTables, as_of: dt.date) -> DataFrame:
+def _projection_rows(src: SourceTables, as_of: dt.date, facts: DataFrame | None = None
+                     ) -> DataFrame:
     work_dir(src.spark)
-    daily = star.daily_counts(star.interaction_facts(src))
+    daily = star.daily_counts(star.interaction_facts(src) if facts is None else facts)
     proj = star.scenario_projection(star.monthly_baseline(daily), as_of)
     members = star.user_members(src.usuario).select("id_usuario", "tipo_membresia")
     return proj.join(members, "id_usuario")
 
 
 def content_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _content_from_sources(SourceTables(spark, base_dir))[0]
+    return _content_from_facts(star.facts_with_song(SourceTables(spark, base_dir)))
 
 
 def acquisition_mart(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF
@@ -221,11 +223,14 @@ def listening_cube(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF
                         ) -> DataFrame:
+    """Totals of the marts and of the facts, which are resolved once and stored."""
     src = SourceTables(spark, base_dir)
-    content, facts = _content_from_sources(src)
+    facts = stored(star.facts_with_song(src).select(
+        "fecha", *star.LOCATION_KEY, *star.SONG_KEY, "tiempo_reproduccion", "dio_like",
+        "dio_dislike", "descargada"), "facts")
     acq_rows = _acquisition_rows(src, as_of)
-    proj_rows = _projection_rows(src, as_of)
-    return mt.reconciliation(content, facts, mt.acquisition_mart(acq_rows), acq_rows,
+    proj_rows = _projection_rows(src, as_of, facts)
+    return mt.reconciliation(_content_from_facts(facts), facts, mt.acquisition_mart(acq_rows), acq_rows,
                              mt.scenario_mart(proj_rows), proj_rows)
 
 

@@ -2,8 +2,8 @@
 
 import re
 
-from cadenza.operators import cube, lyrics
-from cadenza.plans import graph_queries
+from cadenza.operators import cube, lyrics, star
+from cadenza.plans import graph_queries, warehouse_queries
 
 
 def exchanges(df):
@@ -34,3 +34,10 @@ def test_language_features_stay_with_their_text(spark):
 
 def test_linked_nodes_are_stored_before_they_are_read_twice(spark, small_dir):
     assert any("linked-nodes" in f for f in graph_queries.graph_edges(spark, small_dir).inputFiles())
+
+
+def test_facts_are_resolved_once_to_compare_all_marts(spark, small_dir, monkeypatch):
+    resolved, original = [], star.resolve_with_maps
+    monkeypatch.setattr(star, "resolve_with_maps", lambda *a, **k: resolved.append(1) or original(*a, **k))
+    assert all(r["cuadra"] for r in warehouse_queries.mart_reconciliation(spark, small_dir).collect())
+    assert len(resolved) == 1
