@@ -141,12 +141,13 @@ def natural_maps(fecha: DataFrame, usuario: DataFrame, ubicacion: DataFrame,
 
 
 def resolve_with_maps(events: DataFrame, maps: dict[str, DataFrame],
-                      skew_share: float = 0.01) -> DataFrame:
+                      skew_share: float = 0.01, omit: list[str] | None = None) -> DataFrame:
     """Left-join every event to the four key maps, keeping misses.
 
     Adds the maps' columns plus ``tipo_error`` (null when all five references
     resolve, else the first failure). Hot and null keys are handled by
-    ``lookup_join``; the hot lists come from one pass over the event keys.
+    ``lookup_join``; the hot lists come from one pass over the event keys. Every column of a
+    map travels with each event to the next join: ``omit`` lists those that nobody reads.
     """
     ev = events.select("id_interaccion", "id_fecha", "id_dispositivo", "id_usuario",
                        "id_cancion", "tiempo_reproduccion", "dio_like", "dio_dislike",
@@ -159,14 +160,16 @@ def resolve_with_maps(events: DataFrame, maps: dict[str, DataFrame],
     r = ev
     for name, ev_key, map_key in steps:
         m = maps[name].withColumn(f"_ok_{name}", F.lit(True))
-        r = lookup_join(r, m, ev_key, map_key, hot[ev_key], spread_seed="id_interaccion")
+        if name == "usuario":
+            m = m.withColumn("_ok_ubicacion", F.col("continente").isNotNull())
+        r = lookup_join(r, m.drop(*(omit or [])), ev_key, map_key, hot[ev_key], spread_seed="id_interaccion")
     first_miss = (F.when(F.col("_ok_fecha").isNull(), REJECT_REASONS[0])
                   .when(F.col("_ok_usuario").isNull(), REJECT_REASONS[1])
                   .when(F.col("_ok_cancion").isNull(), REJECT_REASONS[2])
-                  .when(F.col("continente").isNull(), REJECT_REASONS[3])
+                  .when(~F.col("_ok_ubicacion"), REJECT_REASONS[3])
                   .when(F.col("_ok_dispositivo").isNull(), REJECT_REASONS[4]))
     return (r.withColumn("tipo_error", first_miss)
-             .drop("_ok_fecha", "_ok_usuario", "_ok_cancion", "_ok_dispositivo"))
+             .drop("_ok_fecha", "_ok_usuario", "_ok_ubicacion", "_ok_cancion", "_ok_dispositivo"))
 
 
 def resolve_events(events: DataFrame, fecha: DataFrame, usuario: DataFrame,

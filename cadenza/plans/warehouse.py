@@ -225,6 +225,12 @@ def key_maps(src: SourceTables, dims: dict[str, DataFrame]) -> dict[str, DataFra
     }
 
 
+def resolve(events: DataFrame, src: SourceTables, dims: dict[str, DataFrame]) -> DataFrame:
+    """Events with the warehouse keys of their references; attributes stay in the dimensions."""
+    return star.resolve_with_maps(events, key_maps(src, dims), omit=[
+        *star.LOCATION_KEY, *star.SONG_KEY, *star.DEVICE_KEY])
+
+
 def write_facts(wh: Warehouse, resolved: DataFrame, attempt: str) -> None:
     """Write the events with all references as facts, by month."""
     facts = resolved.where(F.col("tipo_error").isNull()).select(
@@ -268,8 +274,7 @@ def load(spark: SparkSession, src: SourceTables, root: str, as_of: dt.date,
     events = src.interacciones
     if after is not None:
         events = events.where(F.col("id_interaccion") > F.lit(after))
-    resolved = star.resolve_with_maps(events, key_maps(src, dims)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    resolved = resolve(events, src, dims).persist(StorageLevel.MEMORY_AND_DISK)
     device = sentinel_device(dims["dim_dispositivo"])
     try:
         outcome = resolved.groupBy("tipo_error").agg(
@@ -321,7 +326,7 @@ def replay_rejects(spark: SparkSession, src: SourceTables, root: str, as_of: dt.
     logged = wh.read("hechos_data_quality").select("id_interaccion", "tipo_error")
     dims = add_members(wh, src, as_of, attempt)
     events = src.interacciones.join(logged, "id_interaccion", "left_semi")
-    resolved = star.resolve_with_maps(events, key_maps(src, dims)).checkpoint()
+    resolved = resolve(events, src, dims).checkpoint()
     recovered = wh.read("hechos_interacciones", with_attempt=True).where(
         F.col("attempt").isin(replays)).select("id_interaccion")
     fresh = resolved.join(recovered, "id_interaccion", "left_anti")

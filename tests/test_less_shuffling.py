@@ -4,6 +4,8 @@ import re
 
 from cadenza.operators import cube, lyrics, star
 from cadenza.plans import graph_queries, warehouse_queries
+from cadenza.plans import warehouse as whl
+from cadenza.sources.tables import SourceTables
 
 
 def exchanges(df):
@@ -20,6 +22,16 @@ def test_cube_makes_the_rows_of_a_member_where_the_member_is(spark):
     assert {(None, None, None, 3, 2, 13), (2024, None, "pop", 2, 1, 12), (2024, 1, None, 2, 2, 6)} <= cells
 
 
+def test_events_of_a_load_carry_keys_instead_of_attributes(spark, small_dir, scratch):
+    src = SourceTables(spark, small_dir)
+    dims = whl.add_members(whl.Warehouse(spark, scratch), src, warehouse_queries.DEFAULT_AS_OF, "first")
+    found = whl.resolve(src.interacciones, src, dims)
+    assert not {*star.LOCATION_KEY, *star.SONG_KEY, *star.DEVICE_KEY} & set(found.columns)
+    whole = star.resolve_with_maps(src.interacciones, whl.key_maps(src, dims))
+    kept = ["id_interaccion", "tipo_error", "id_ubicacion_dim", "id_cancion_dim"]
+    assert sorted(map(str, found.select(kept).collect())) == sorted(map(str, whole.select(kept).collect()))
+
+
 def test_language_features_stay_with_their_text(spark):
     # Texts made up for the test.
     corpus = spark.createDataFrame([("el perro y la casa", "es"), ("the dog and the house", "en")],
