@@ -182,3 +182,14 @@ def fill_template(template: str, values: dict[str, Column]) -> Column:
         pieces.append(F.coalesce(values[name].cast("string"), F.lit("")))
         i = j + len(name) + 2
     return F.concat(*pieces) if pieces else F.lit("")
+
+
+def packed_uuid(c: str) -> Column:
+    """The 16 bytes of a lower-case UUID with hyphens; null for any other text."""
+    uuid = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+    return F.when(F.col(c).rlike(uuid), F.unhex(F.translate(c, "-", "")))
+
+
+def unpacked_uuid(c: str) -> Column:
+    """The text that ``packed_uuid`` was given."""
+    return F.regexp_replace(F.lower(F.hex(c)), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")

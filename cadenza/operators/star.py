@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import calendar_attributes
+from cadenza.functions.text import packed_uuid, unpacked_uuid
 from cadenza.operators.joins import hot_keys, lookup_join
 from cadenza.operators.keys import attach_id
 
@@ -148,6 +149,8 @@ def resolve_with_maps(events: DataFrame, maps: dict[str, DataFrame],
     resolve, else the first failure). Hot and null keys are handled by
     ``lookup_join``; the hot lists come from one pass over the event keys. Every column of a
     map travels with each event to the next join: ``omit`` lists those that nobody reads.
+    Users come first, because their ids travel in a shorter form from then on; the other maps
+    follow from the narrowest to the widest.
     """
     ev = events.select("id_interaccion", "id_fecha", "id_dispositivo", "id_usuario",
                        "id_cancion", "tiempo_reproduccion", "dio_like", "dio_dislike",
@@ -157,19 +160,29 @@ def resolve_with_maps(events: DataFrame, maps: dict[str, DataFrame],
              ("usuario", "id_usuario", "id_usuario"),
              ("cancion", "id_cancion", "id_cancion_origen"),
              ("dispositivo", "id_dispositivo", "id_dispositivo_origen")]
-    r = ev
+    steps.sort(key=lambda s: s[0] != "usuario" and len(maps[s[0]].drop(*(omit or [])).columns))
+    reason = {name: F.lit(i).cast("tinyint") for i, name in enumerate(
+        ["fecha", "usuario", "cancion", "ubicacion", "dispositivo"])}
+    # One small number for all misses so far: the position of the first reason.
+    r = ev.withColumn("_miss", F.lit(None).cast("tinyint"))
     for name, ev_key, map_key in steps:
-        m = maps[name].withColumn(f"_ok_{name}", F.lit(True))
+        found = F.lit(True)
         if name == "usuario":
-            m = m.withColumn("_ok_ubicacion", F.col("continente").isNotNull())
-        r = lookup_join(r, m.drop(*(omit or [])), ev_key, map_key, hot[ev_key], spread_seed="id_interaccion")
-    first_miss = (F.when(F.col("_ok_fecha").isNull(), REJECT_REASONS[0])
-                  .when(F.col("_ok_usuario").isNull(), REJECT_REASONS[1])
-                  .when(F.col("_ok_cancion").isNull(), REJECT_REASONS[2])
-                  .when(~F.col("_ok_ubicacion"), REJECT_REASONS[3])
-                  .when(F.col("_ok_dispositivo").isNull(), REJECT_REASONS[4]))
-    return (r.withColumn("tipo_error", first_miss)
-             .drop("_ok_fecha", "_ok_usuario", "_ok_ubicacion", "_ok_cancion", "_ok_dispositivo"))
+            found = F.col("continente").isNotNull()
+        m = maps[name].withColumn("_found", found).drop(*(omit or []))
+        r = lookup_join(r, m, ev_key, map_key, hot[ev_key], spread_seed="id_interaccion")
+        misses = [F.col("_miss"), F.when(F.col("_found").isNull(), reason[name])]
+        if name == "usuario":
+            misses.append(F.when(~F.col("_found"), reason["ubicacion"]))
+        r = r.withColumn("_miss", F.least(*misses)).drop("_found")
+        if name == "usuario":
+            r = r.select("*", packed_uuid("id_usuario").alias("_uuid")).withColumn(
+                "id_usuario", F.when(F.col("_uuid").isNull(), F.col("id_usuario")))
+    reasons = F.array(*[F.lit(text) for text in REJECT_REASONS])
+    return r.select(
+        *[F.coalesce("id_usuario", unpacked_uuid("_uuid")).alias(c) if c == "id_usuario" else c
+          for c in r.columns if c not in ("_miss", "_uuid")],
+        F.get(reasons, F.col("_miss").cast("int")).alias("tipo_error"))
 
 
 def resolve_events(events: DataFrame, fecha: DataFrame, usuario: DataFrame,

@@ -40,6 +40,8 @@ APPEND_TABLES = ["dim_ubicacion", "dim_fecha_hora", "dim_usuario", "dim_disposit
 REPLACE_TABLES = ["hechos_simulaciones", "auditoria_carga", "dm_rendimiento_contenido",
                   "dm_adquisicion_usuarios", "dm_simulaciones_estrategicas"]
 PARTITION_COLUMNS = {"hechos_interacciones": "mes_particion"}
+# Events that one task writes as facts when there are more than all cores can take at once.
+FACTS_IN_TASK = 1_000_000
 LOG_SCHEMA = ("secuencia bigint, intento string, as_of date, max_id bigint, "
               "tablas array<string>, confirmado_en timestamp, ultimo_dia date, "
               "vaciadas array<string>")
@@ -228,23 +230,27 @@ def key_maps(src: SourceTables, dims: dict[str, DataFrame]) -> dict[str, DataFra
 def resolve(events: DataFrame, src: SourceTables, dims: dict[str, DataFrame]) -> DataFrame:
     """Events with the warehouse keys of their references; attributes stay in the dimensions."""
     return star.resolve_with_maps(events, key_maps(src, dims), omit=[
-        *star.LOCATION_KEY, *star.SONG_KEY, *star.DEVICE_KEY])
+        *star.LOCATION_KEY, *star.SONG_KEY, *star.DEVICE_KEY, "id_cancion_num"])
 
 
-def write_facts(wh: Warehouse, resolved: DataFrame, attempt: str) -> None:
-    """Write the events with all references as facts, by month."""
+def write_facts(wh: Warehouse, resolved: DataFrame, attempt: str, events: int) -> None:
+    """Write the events with all references as facts, by month.
+
+    Events are written where they are. Each task writes one file a month, so ``events``, their
+    number, sets how many tasks there are.
+    """
+    tasks = max(wh.spark.sparkContext.defaultParallelism, events // FACTS_IN_TASK)
     facts = resolved.where(F.col("tipo_error").isNull()).select(
         "id_interaccion", "id_fecha_hora", "id_usuario",
         F.col("id_cancion_dim").alias("id_cancion"),
-        F.col("id_cancion_num").alias("id_cancion_origen"),
+        F.col("id_cancion").try_cast("long").alias("id_cancion_origen"),
         F.col("id_ubicacion_dim").alias("id_ubicacion"),
         F.col("id_dispositivo_dim").alias("id_dispositivo"),
         F.coalesce("tiempo_reproduccion", F.lit(0)).alias("tiempo_reproduccion"),
         *[F.coalesce(F.col(c).cast("smallint"), F.lit(0).cast("smallint")).alias(c)
           for c in ["dio_like", "dio_dislike", "descargada"]],
         (F.year("fecha") * 100 + F.month("fecha")).alias("mes_particion"))
-    # Months are gathered before they are written, and large ones are dealt to several tasks.
-    wh.write(facts.hint("rebalance", "mes_particion"), "hechos_interacciones", attempt)
+    wh.write(facts.coalesce(tasks), "hechos_interacciones", attempt)
 
 
 def load(spark: SparkSession, src: SourceTables, root: str, as_of: dt.date,
@@ -280,7 +286,8 @@ def load(spark: SparkSession, src: SourceTables, root: str, as_of: dt.date,
         outcome = resolved.groupBy("tipo_error").agg(
             F.count(F.lit(1)).alias("n"), F.max("id_interaccion").alias("last"),
             F.max("fecha").alias("day")).collect()
-        at_once(lambda: write_facts(wh, resolved, attempt),
+        total = sum(r["n"] for r in outcome)
+        at_once(lambda: write_facts(wh, resolved, attempt, total),
                 lambda: write_rejects(wh, resolved, dims["dim_fecha_hora"], as_of, attempt),
                 lambda: write_acquisition(wh, src, dims, device, attempt))
     finally:
@@ -296,7 +303,6 @@ def load(spark: SparkSession, src: SourceTables, root: str, as_of: dt.date,
         lambda: write_projections(wh, dims, device, as_of, latest, attempt))[0]
     stop("projections")
     rejects = {r["tipo_error"]: r["n"] for r in outcome if r["tipo_error"]}
-    total = sum(r["n"] for r in outcome)
     rejected = sum(rejects.values())
     audit = [("leidos", total), ("aceptados", total - rejected), ("rechazados", rejected),
              *[(f"rechazo:{reason}", n) for reason, n in sorted(rejects.items())],
@@ -330,7 +336,7 @@ def replay_rejects(spark: SparkSession, src: SourceTables, root: str, as_of: dt.
     recovered = wh.read("hechos_interacciones", with_attempt=True).where(
         F.col("attempt").isin(replays)).select("id_interaccion")
     fresh = resolved.join(recovered, "id_interaccion", "left_anti")
-    write_facts(wh, fresh, attempt)
+    write_facts(wh, fresh, attempt, events.count())
     days = [wh.latest_day(), fresh.where("tipo_error is null").agg(F.max("fecha")).first()[0]]
     wh.commit(attempt, as_of, None, [*dims, "hechos_interacciones"],
               max((day for day in days if day), default=None))

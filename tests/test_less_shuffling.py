@@ -32,6 +32,37 @@ def test_events_of_a_load_carry_keys_instead_of_attributes(spark, small_dir, scr
     assert sorted(map(str, found.select(kept).collect())) == sorted(map(str, whole.select(kept).collect()))
 
 
+def test_facts_are_written_where_they_are(spark, small_dir, scratch, monkeypatch):
+    src, wh, plans = SourceTables(spark, small_dir), whl.Warehouse(spark, scratch), []
+    dims = whl.add_members(wh, src, warehouse_queries.DEFAULT_AS_OF, "first")
+    resolved = whl.resolve(src.interacciones, src, dims).localCheckpoint()
+    monkeypatch.setattr(wh, "write", lambda df, *a: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()))
+    whl.write_facts(wh, resolved, "first", resolved.count())
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_user_ids_travel_as_bytes_and_come_back_as_they_were(spark):
+    # Ids made up for the test.
+    ids = ["050e8238-0f7f-4651-a64d-0e2dd6a4b515", "050E8238-0F7F-4651-A64D-0E2DD6A4B515",
+           "050e8238-0f7f-4651-a64d-0e2dd6a4b515\n", "SYSTEM_DSS", "", None]
+    events = spark.createDataFrame(
+        [(n, 1, 1, user, "1", 5, True, False, None) for n, user in enumerate(ids)],
+        "id_interaccion long, id_fecha long, id_dispositivo long, id_usuario string, id_cancion string, "
+        "tiempo_reproduccion int, dio_like boolean, dio_dislike boolean, descargada boolean")
+    maps = {
+        "fecha": spark.sql("select 1L id_fecha, date'2024-01-01' fecha"),
+        "usuario": spark.createDataFrame([(ids[0], "Europa"), (ids[3], None)], "id_usuario string, continente string"),
+        "cancion": spark.sql("select '1' id_cancion_origen, 'pop' genero"),
+        "dispositivo": spark.sql("select 2L id_dispositivo_origen, 'Phone' tipo_dispositivo")}
+    resolved = star.resolve_with_maps(events, maps)
+    assert "unhex" in resolved._jdf.queryExecution().optimizedPlan().toString()
+    found = {r["id_interaccion"]: r for r in resolved.collect()}
+    assert [found[n]["id_usuario"] for n in range(len(ids))] == ids
+    assert [found[n]["tipo_error"] for n in (0, 1, 3, 5)] == [
+        "dispositivo_no_encontrado", "usuario_no_encontrado", "ubicacion_no_encontrada", "usuario_no_encontrado"]
+
+
 def test_language_features_stay_with_their_text(spark):
     # Texts made up for the test.
     corpus = spark.createDataFrame([("el perro y la casa", "es"), ("the dog and the house", "en")],
