@@ -423,11 +423,14 @@ def facts_view(wh: Warehouse, attempt: str | None = None) -> DataFrame:
 
 
 def keyed_facts(wh: Warehouse) -> DataFrame:
-    """All facts with their warehouse keys, attributes and the number of the load (``carga``)."""
+    """All facts with their warehouse keys, attributes and the number of the load (``carga``).
+
+    Users are by far the largest dimension, so they are joined while the facts are narrow.
+    """
     loads = F.array(*[F.lit(a) for a in wh.attempts("hechos_interacciones")])
     return wh.read("hechos_interacciones", with_attempt=True).withColumn(
         "carga", F.array_position(loads, F.col("attempt")).cast("int")).join(
         F.broadcast(wh.read("dim_fecha_hora").select("id_fecha_hora", "fecha")), "id_fecha_hora"
-    ).join(wh.read("dim_ubicacion"), "id_ubicacion").join(
-        wh.read("dim_dispositivo"), "id_dispositivo").join(
-        wh.read("dim_usuario").select("id_usuario", "nombre", "tipo_membresia"), "id_usuario")
+    ).join(wh.read("dim_usuario").select("id_usuario", "nombre", "tipo_membresia"), "id_usuario"
+           ).join(wh.read("dim_ubicacion"), "id_ubicacion").join(
+        wh.read("dim_dispositivo"), "id_dispositivo")

@@ -63,6 +63,12 @@ def test_user_ids_travel_as_bytes_and_come_back_as_they_were(spark):
         "dispositivo_no_encontrado", "usuario_no_encontrado", "ubicacion_no_encontrada", "usuario_no_encontrado"]
 
 
+def test_loaded_facts_meet_the_users_while_they_are_narrow(spark, small_dir, scratch):
+    warehouse_queries.warehouse_load(spark, small_dir, root=scratch)
+    columns = whl.keyed_facts(whl.Warehouse(spark, scratch)).columns
+    assert columns.index("nombre") < columns.index("pais") < columns.index("tipo_dispositivo")
+
+
 def test_rejected_events_are_stored_before_they_are_read_twice(spark, small_dir, scratch, monkeypatch):
     warehouse_queries.warehouse_load(spark, small_dir, root=scratch)
     events, original = [], whl.resolve
