@@ -17,7 +17,9 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import islice
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ LETTERS = re.compile(rb"(?:[a-z]+|(?:\xc3[\x80-\xbf])+)+")
 RANGE_WORDS = 50_000
 COUNTED_WORDS = 300_000
 
+# Words whose rows a task makes before it passes them on; a word can have a row for each letter.
+PASSED_WORDS = 2_000
+
 # What a word lists a pair for: a skipped letter that repeats the one before, any other skipped
 # letter, or a place between letters. A word can lose a letter of "ll" in one way only.
 REPEATED, SKIPPED, BETWEEN = 0, 1, 2
@@ -39,15 +44,20 @@ REPEATED, SKIPPED, BETWEEN = 0, 1, 2
 
 def count_words(docs: DataFrame, text_col: str, min_letters: int, min_count: int) -> DataFrame:
     """Words of at least ``min_letters`` with their number ``n`` of occurrences in all texts."""
+    def counted(seen: Counter) -> Iterator[pd.DataFrame]:
+        rows = iter(seen.items())
+        while some := list(islice(rows, PASSED_WORDS)):
+            yield pd.DataFrame(some, columns=["word", "n"])
+
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = Counter()
         for batch in batches:
             for text in batch["text"]:
                 seen.update(LETTERS.findall(text.encode().lower()))
                 if len(seen) > COUNTED_WORDS:
-                    yield pd.DataFrame(seen.items(), columns=["word", "n"])
+                    yield from counted(seen)
                     seen.clear()
-        yield pd.DataFrame(seen.items(), columns=["word", "n"])
+        yield from counted(seen)
 
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
     return texts.mapInPandas(counts, "word binary, n long").select(
@@ -64,13 +74,12 @@ def common_letters(a: str, b: str) -> int:
 
 
 def node_paths(words: list[str], first_number: int, below: tuple[str, list[int]],
-               above: tuple[str, list[int]]) -> list[list[int]]:
+               above: tuple[str, list[int]]) -> Iterator[list[int]]:
     """For each of the sorted ``words``, the nodes of those beginnings that other words share.
 
     ``below`` and ``above`` are the words next to this range, with the nodes on their paths. New
     nodes get numbers from ``first_number`` on. A path starts at the root, the empty beginning.
     """
-    paths = []
     word, path = below
     shared = common_letters(word, words[0])
     for word, following in zip(words, [*words[1:], above[0]]):
@@ -82,16 +91,15 @@ def node_paths(words: list[str], first_number: int, below: tuple[str, list[int]]
         if new > 0:
             path += range(first_number, first_number + new)
             first_number += new
-        paths.append(path)
-    return paths
+        yield path
 
 
 def number_nodes(words: DataFrame, column: str, extend: Callable[[pd.DataFrame, list], pd.DataFrame],
                  schema: str) -> DataFrame:
     """Sorts ``words`` into ranges of ``column`` and numbers the nodes of its trie.
 
-    ``extend`` gets each sorted range with its number and the node paths, and returns rows of
-    ``schema``. The words that part two ranges, one in ``RANGE_WORDS``, pass through the driver.
+    ``extend`` gets some words of a sorted range at a time, with its number and their node paths,
+    and returns rows of ``schema``. The words that part two ranges, one in ``RANGE_WORDS``, pass through the driver.
     """
     chosen = words.where(F.pmod(F.xxhash64(column), F.lit(RANGE_WORDS)) == 0)
     parting = sorted(row[0] for row in chosen.select(column).collect())
@@ -107,12 +115,14 @@ def number_nodes(words: DataFrame, column: str, extend: Callable[[pd.DataFrame,
     def range_of(column: pd.Series) -> pd.Series:
         return pd.Series([bisect_right(parting, word) for word in column], dtype="int32")
 
-    def numbered(part: pd.DataFrame) -> pd.DataFrame:
+    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = pd.concat(batches).sort_values(column, ignore_index=True)
         number = int(part["range"].iloc[0])
-        part = part.sort_values(column, ignore_index=True)
         found = node_paths(part[column].tolist(), (number + 1) << 40,
                            (outer[number], paths[number]), (outer[number + 1], paths[number + 1]))
-        return extend(part, found)
+        for start in range(0, len(part), PASSED_WORDS):
+            some = part.iloc[start:start + PASSED_WORDS]
+            yield extend(some, list(islice(found, len(some))))
 
     return words.withColumn("range", range_of(column)).groupBy("range").applyInPandas(
         numbered, schema)
@@ -144,9 +154,9 @@ def letter_pairs(part: pd.DataFrame, paths: list[list[int]]) -> pd.DataFrame:
                 REPEATED if i and word[i] == word[i - 1] else SKIPPED
                 for i in range(first, last + 1)]
         size.append(len(prefix) - before)
-    rows = part.index.repeat(size)
     return pd.DataFrame({"prefix": prefix, "suffix": suffix, "kind": kind,
-                         "id": part["id"].to_numpy()[rows], "n": part["n"].to_numpy()[rows]})
+                         "id": np.repeat(part["id"].to_numpy(), size),
+                         "n": np.repeat(part["n"].to_numpy(), size)})
 
 
 def near_words(pairs: DataFrame) -> DataFrame:

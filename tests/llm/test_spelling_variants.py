@@ -53,6 +53,21 @@ def test_forms_equal_a_comparison_of_all_words(spark, monkeypatch, range_words):
     assert set(map(tuple, found)) == expected_forms(kept)
 
 
+def test_pairs_of_a_large_range_are_passed_on_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(variants, "PASSED_WORDS", 10)
+    sizes = spark.sparkContext.accumulator(0)
+
+    def counted(part, paths):
+        sizes.add(1)
+        assert len(part) == len(paths) <= 10
+        return part[["word"]]
+
+    words = spark.createDataFrame([(f"word{i:03}", i) for i in range(95)], "word string, n long")
+    rows = variants.number_nodes(words, "word", counted, "word string").collect()
+    assert [r["word"] for r in sorted(rows)] == [f"word{i:03}" for i in range(95)]
+    assert sizes.value == 10
+
+
 def test_capital_accents_are_letters_of_their_own(spark):
     docs = spark.createDataFrame([(1, "ÉCOLE École école-école école " * 2 + "x×÷ÿxy " * 3, 1, "", 1)], SCHEMA)
     found = {r["word"]: (r["n"], r["form"]) for r in variants.spelling_variants(docs).collect()}
