@@ -1,13 +1,14 @@
 """Lyric text features: lines, lexicon sentiment, TF-IDF and language detection.
 
-Everything runs as DataFrame operations over exploded tokens or character n-grams;
-per-document work is bounded by the document itself.
+Everything runs as DataFrame operations; per-document work is bounded by the document itself.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,6 +143,31 @@ class LanguageModel:
              - F.element_at(default, F.col("idioma"))).alias("delta"))
         return LanguageModel(weights, languages, vocab)
 
+    def sums_in_place(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
+        """Number of features and their added weights for each text, found text by text."""
+        rows = weights.toPandas()
+        # Row 0 stands for features that the model does not know.
+        table = np.vstack([np.zeros(len(self.languages)), rows.drop(columns="g").to_numpy()])
+        known = {kind: {g[2:]: i for i, g in enumerate(rows["g"], 1) if g.startswith(kind)}
+                 for kind in ("c:", "w:")}
+        shared = docs.sparkSession.sparkContext.broadcast((known["c:"], known["w:"], table))
+        columns = ["total", *[c for c in weights.columns if c != "g"]]
+
+        @F.pandas_udf(", ".join(f"{c} double" for c in columns))
+        def added(texts: pd.Series) -> pd.DataFrame:
+            grams, words, table = shared.value
+            sums = np.zeros((len(texts), len(columns)))
+            for total, text in zip(sums, texts):
+                found = [grams.get(text[i:i + 3], 0) for i in range(len(text) - 2)]
+                found += [words.get(word, 0) for word in text.split()]
+                total[0] = len(found)
+                if found:
+                    total[1:] = table[found].sum(axis=0)
+            return pd.DataFrame(sums, columns=columns)
+
+        padded = F.coalesce(language_text(F.col("texto")), F.lit(""))
+        return docs.select("ruta", added(padded).alias("_s")).select("ruta", "_s.*")
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """(ruta, idioma) for every document; 'unknown' when it has no features."""
         names = sorted(name for name, _, _ in self.languages)
@@ -149,12 +175,14 @@ class LanguageModel:
             F.sum(F.when(F.col("idioma") == name, F.col("delta")).otherwise(0.0)).alias(f"_d{i}")
             for i, name in enumerate(names)])
         if self.features <= BROADCAST_FEATURES:
-            weights = F.broadcast(weights)
-        # One row per feature holds all languages, so texts are added up where they are read.
-        sums = _features(docs, "ruta").join(weights, "g", "left").groupBy("ruta").agg(
-            F.count(F.lit(1)).alias("total"),
-            *[F.coalesce(F.sum(f"_d{i}"), F.lit(0.0)).alias(f"_d{i}") for i in range(len(names))])
-        base = docs.select("ruta").join(sums, "ruta", "left")
+            base = self.sums_in_place(docs, weights)
+        else:
+            # One row per feature holds all languages, so texts are added up where they are read.
+            sums = _features(docs, "ruta").join(weights, "g", "left").groupBy("ruta").agg(
+                F.count(F.lit(1)).alias("total"), *[
+                    F.coalesce(F.sum(f"_d{i}"), F.lit(0.0)).alias(f"_d{i}")
+                    for i in range(len(names))])
+            base = docs.select("ruta").join(sums, "ruta", "left")
         scored = F.array_max(F.array(*[
             F.struct((F.lit(p) + F.col("total") * d + F.col(f"_d{i}")).alias("score"),
                      F.lit(name).alias("l"))

@@ -22,6 +22,8 @@ from cadenza.operators.lyrics import TERM_PATTERN
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
+# Texts of one partition in training, which passes over all texts thousands of times.
+TEXTS_IN_PARTITION = 20_000
 
 
 def split_corpus(corpus: DataFrame, seed: int = SPLIT_SEED, fraction: float = TEST_FRACTION
@@ -45,6 +47,11 @@ def _feature_stages(train: DataFrame):
     return [tokenizer, cv, scale, norm]
 
 
+def in_few_partitions(texts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows in partitions that depend on their number, not on the files they come from."""
+    return texts.repartition(n // TEXTS_IN_PARTITION + 1, "texto").sortWithinPartitions("texto")
+
+
 def train_text_classifier(train: DataFrame, label: str, predicted: str, kind: str
                           ) -> PipelineModel:
     """Fit vectorizer + classifier on ``train`` (texto, label column).
@@ -53,7 +60,14 @@ def train_text_classifier(train: DataFrame, label: str, predicted: str, kind: st
     class against the rest). The penalty C = 1 of the usual formulation is
     regParam = 1 / n in MLlib's averaged loss.
     """
-    labelled = train.where(F.col(label).isNotNull())
+    labelled = train.where(F.col(label).isNotNull()).select("texto", label).persist()
+    try:
+        return _fitted(labelled, label, predicted, kind)
+    finally:
+        labelled.unpersist()
+
+
+def _fitted(labelled: DataFrame, label: str, predicted: str, kind: str) -> PipelineModel:
     n = labelled.count()
     classes = labelled.select(label).distinct().count()
     if classes < 2:
@@ -62,7 +76,7 @@ def train_text_classifier(train: DataFrame, label: str, predicted: str, kind: st
     features = PipelineModel(stages).transform(labelled)
     indexer = StringIndexer(inputCol=label, outputCol="label",
                             stringOrderType="alphabetAsc").fit(features)
-    indexed = indexer.transform(features)
+    indexed = in_few_partitions(indexer.transform(features), n).select("label", "features")
     if kind == "logistic":
         clf = LogisticRegression(family="multinomial", regParam=1.0 / n, elasticNetParam=0.0,
                                  standardization=False, maxIter=100, tol=1e-6)

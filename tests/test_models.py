@@ -42,6 +42,27 @@ def test_classifier_held_out_and_reload(corpus, scratch, label, predicted, kind,
     assert sorted(first.collect()) == sorted(again.collect())
 
 
+def test_training_does_not_depend_on_the_number_of_files(spark, monkeypatch):
+    texts = spark.range(100).select(F.col("id").cast("string").alias("texto")).repartition(40)
+    assert models.in_few_partitions(texts, 100).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "TEXTS_IN_PARTITION", 30)
+    spread = models.in_few_partitions(texts, 100)
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 100
+
+
+def test_languages_are_scored_without_a_row_for_each_letter(corpus, monkeypatch):
+    model = lyrics.LanguageModel.fit(corpus)
+    # Texts without letters and with characters outside the basic plane, made up for the test.
+    odd = corpus.sparkSession.createDataFrame(
+        [("a", "12 !"), ("b", ""), ("c", None), ("d", "\U0001d4d0\U0001d4d1\U0001d4d2 the"), ("e", "Ñ")],
+        "ruta string, texto string")
+    docs = corpus.select("ruta", "texto").unionByName(odd)
+    found = model.predict(docs)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(lyrics, "BROADCAST_FEATURES", 0)
+    assert sorted(found.collect()) == sorted(model.predict(docs).collect())
+
+
 def test_missing_model_is_fatal(spark, small_dir, scratch):
     with pytest.raises(Exception):
         lyric_queries.topic_predict(spark, small_dir, model_path=f"{scratch}/absent").collect()
