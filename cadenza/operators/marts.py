@@ -23,6 +23,18 @@ CONTENT_MEASURES = ["total_reproducciones", "tiempo_total_segundos", "total_like
                     "total_dislikes", "total_descargas"]
 
 
+def has_repeated_keys(rows: DataFrame, key: list[str]) -> bool:
+    """Whether two rows are alike in all ``key`` columns (nulls are alike).
+
+    Rows are compared by a checksum of the key first, which is all that travels; the keys
+    themselves are only compared if two checksums are equal.
+    """
+    def repeated(*columns) -> bool:
+        return not rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").isEmpty()
+
+    return repeated(F.xxhash64(*key)) and repeated(*key)
+
+
 def content_partials(facts: DataFrame, group_cols: list[str]) -> DataFrame:
     """Additive content measures of facts grouped by ``group_cols``."""
     return facts.groupBy(*group_cols).agg(

@@ -124,8 +124,9 @@ def star_marts(wh: whl.Warehouse) -> dict[str, DataFrame]:
     users = wh.read("dim_usuario")
     partials = mt.content_partials(wh.read("hechos_interacciones"),
                                    ["id_fecha_hora", "id_ubicacion", "id_cancion"])
-    content_rows = (partials.join(F.broadcast(cal), "id_fecha_hora")
-                    .join(loc, "id_ubicacion").join(song, "id_cancion"))
+    # Songs are by far the largest dimension here, so they are joined while the rows are narrow.
+    content_rows = (partials.join(song, "id_cancion").join(F.broadcast(cal), "id_fecha_hora")
+                    .join(loc, "id_ubicacion"))
     acq_rows = (wh.read("hechos_adquisicion").join(F.broadcast(cal), "id_fecha_hora")
                 .join(loc, "id_ubicacion").join(dev, "id_dispositivo")
                 .join(users.select("id_usuario", "tipo_membresia", "rango_edad"), "id_usuario"))
@@ -154,8 +155,7 @@ def refresh_marts(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
     for name, df in star_marts(wh).items():
         wh.write(df, name, attempt)
         written = spark.read.parquet(wh.path(name, attempt))
-        dupes = written.groupBy(*MART_TABLES[name]).count().where("count > 1").limit(1).count()
-        if dupes:
+        if mt.has_repeated_keys(written, MART_TABLES[name]):
             raise ValueError(f"{name}: grouping columns are not unique")
         counts.append((name, written.count()))
     marts = {name: spark.read.parquet(wh.path(name, attempt)) for name in MART_TABLES}

@@ -2,7 +2,7 @@
 
 import re
 
-from cadenza.operators import cube, lyrics, star
+from cadenza.operators import cube, lyrics, marts, star
 from cadenza.plans import graph_queries, warehouse_queries
 from cadenza.plans import warehouse as whl
 from cadenza.sources.tables import SourceTables
@@ -98,3 +98,15 @@ def test_facts_are_resolved_once_to_compare_all_marts(spark, small_dir, monkeypa
     monkeypatch.setattr(star, "resolve_with_maps", lambda *a, **k: resolved.append(1) or original(*a, **k))
     assert all(r["cuadra"] for r in warehouse_queries.mart_reconciliation(spark, small_dir).collect())
     assert len(resolved) == 1
+
+
+def test_repeated_keys_are_found_by_checksums(spark, monkeypatch):
+    rows = [("a", None, 1), (None, "a", 2), ("a", "b", 3)]
+    unique = spark.createDataFrame(rows, "x string, y string, n int")
+    grouped, original = [], type(unique).groupBy
+    monkeypatch.setattr(type(unique), "groupBy", lambda d, *c: grouped.append(c) or original(d, *c))
+    assert not marts.has_repeated_keys(unique, ["x", "y"])
+    assert marts.has_repeated_keys(unique.unionByName(unique.where("x is null")), ["x", "y"])
+    grouped.clear()
+    assert not marts.has_repeated_keys(unique.where("n > 1"), ["x", "y"])
+    assert len(grouped) == 1 and "xxhash64" in str(grouped[0])
