@@ -184,12 +184,15 @@ def fill_template(template: str, values: dict[str, Column]) -> Column:
     return F.concat(*pieces) if pieces else F.lit("")
 
 
-def packed_uuid(c: str) -> Column:
-    """The 16 bytes of a lower-case UUID with hyphens; null for any other text."""
+def packed_id(c) -> Column:
+    """An id as bytes: 16 for a lower-case UUID with hyphens, more for any other text."""
     uuid = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
-    return F.when(F.col(c).rlike(uuid), F.unhex(F.translate(c, "-", "")))
+    return F.when(_col(c).rlike(uuid), F.unhex(F.translate(_col(c), "-", ""))).otherwise(
+        F.concat(F.lit(bytes(17)), _col(c).cast("binary")))
 
 
-def unpacked_uuid(c: str) -> Column:
-    """The text that ``packed_uuid`` was given."""
-    return F.regexp_replace(F.lower(F.hex(c)), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+def unpacked_id(c) -> Column:
+    """The text that ``packed_id`` was given."""
+    uuid = F.regexp_replace(F.lower(F.hex(c)), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    return F.when(F.length(c) == 16, uuid).otherwise(
+        F.substring(c, 18, 2**31 - 1).cast("string"))

@@ -13,6 +13,8 @@ key, to one reducer. ``lookup_join`` avoids that in a single pass:
 
 The hot list comes from one pass that keeps a bounded number of candidates for each
 column and moves no rows.
+
+``paired_lookup`` does the same for two maps at once and moves the event rows only once.
 """
 
 from __future__ import annotations
@@ -80,3 +82,45 @@ def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str
         else:
             out_cols.append(F.col(f"_c_{c}").alias(c))
     return joined.select(*out_cols)
+
+
+def paired_lookup(big: DataFrame, large: tuple, small: tuple, spread_seed: str) -> DataFrame:
+    """Left join ``big`` to two lookups, skew-safe, while its rows move between tasks only once.
+
+    The tasks form a grid. A row goes to the line given by its key into the first lookup and the
+    column given by its key into the second; each lookup row is copied to all tasks of its line or
+    column. As there are more lines than columns, the larger lookup comes first. Rows with a hot or
+    null key are spread by ``spread_seed``, and lookup rows of hot keys are copied to every task.
+
+    ``large`` and ``small`` are each (lookup, its key, the key in ``big``, hot keys as columns).
+    Returns ``big``'s columns plus the other columns of both lookups (null when unmatched).
+    """
+    tasks = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = max(1, round((tasks / 4) ** 0.5))
+    lines = tasks // columns
+    # Of each lookup: its lines or columns, the step from one to the next, and the same crosswise.
+    grid = [(*large, lines, columns, columns, 1), (*small, columns, 1, lines, columns)]
+
+    def place(key, n):
+        return F.pmod(F.xxhash64(F.lit(n), key), F.lit(n)).cast("int")
+
+    task = F.lit(0)
+    for _, _, big_key, hot, n, step, _, _ in grid:
+        key = F.col(big_key)
+        task += step * F.when(key.isNull() | key.isin(hot), place(F.col(spread_seed), n)).otherwise(
+            place(key, n))
+    joined = big.withColumn("_task", task).repartitionById(tasks, "_task")
+    for lookup, lookup_key, big_key, hot, n, step, copies, copy_step in grid:
+        key = F.col("_key")
+        first = step * place(key, n)
+        everywhere = F.sequence(F.lit(0), F.lit(lines * columns - 1))
+        targets = F.when(key.isin(hot), everywhere).otherwise(
+            F.sequence(first, first + (copies - 1) * copy_step, F.lit(copy_step)))
+        rows = lookup.select(
+            F.col(lookup_key).cast(big.schema[big_key].dataType).alias("_key"),
+            *[F.col(c).alias(c) for c in lookup.columns if c != lookup_key]).where(
+            key.isNotNull()).withColumn("_copy", F.explode(targets)).repartitionById(tasks, "_copy")
+        # The key comes first, because it tells the rows of a task apart when they are sorted.
+        joined = joined.join(rows, (F.col(big_key) == key) & (F.col("_task") == F.col("_copy")),
+                             "left").drop("_copy", "_key")
+    return joined.drop("_task")

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import calendar_attributes
-from cadenza.functions.text import packed_uuid, unpacked_uuid
-from cadenza.operators.joins import hot_keys, lookup_join
+from cadenza.functions.text import packed_id, unpacked_id
+from cadenza.operators.joins import hot_keys, paired_lookup
 from cadenza.operators.keys import attach_id
 
 SENTINEL_USER = ("SYSTEM_DSS", "Motor de Simulación DSS", 0, "N/A", "sistema")
@@ -146,43 +146,42 @@ def resolve_with_maps(events: DataFrame, maps: dict[str, DataFrame],
     """Left-join every event to the four key maps, keeping misses.
 
     Adds the maps' columns plus ``tipo_error`` (null when all five references
-    resolve, else the first failure). Hot and null keys are handled by
-    ``lookup_join``; the hot lists come from one pass over the event keys. Every column of a
-    map travels with each event to the next join: ``omit`` lists those that nobody reads.
-    Users come first, because their ids travel in a shorter form from then on; the other maps
-    follow from the narrowest to the widest.
+    resolve, else the first failure). Two maps at a time are joined by ``paired_lookup``, which
+    also handles hot and null keys, so events move between tasks twice; the hot lists come from
+    one pass over the event keys. Columns of the first two maps travel with each event to the
+    others: ``omit`` lists those that nobody reads. User ids travel in a shorter form.
     """
     ev = events.select("id_interaccion", "id_fecha", "id_dispositivo", "id_usuario",
                        "id_cancion", "tiempo_reproduccion", "dio_like", "dio_dislike",
                        "descargada")
     hot = hot_keys(ev, ["id_fecha", "id_usuario", "id_cancion", "id_dispositivo"], skew_share)
-    steps = [("fecha", "id_fecha", "id_fecha"),
-             ("usuario", "id_usuario", "id_usuario"),
-             ("cancion", "id_cancion", "id_cancion_origen"),
-             ("dispositivo", "id_dispositivo", "id_dispositivo_origen")]
-    steps.sort(key=lambda s: s[0] != "usuario" and len(maps[s[0]].drop(*(omit or [])).columns))
+
+    def lookup(name: str, map_key: str, ev_key: str) -> tuple:
+        found = F.col("continente").isNotNull() if name == "usuario" else F.lit(True)
+        m = maps[name].withColumn(f"_{name}", found).drop(*(omit or []))
+        values = [F.lit(value).cast(ev.schema[ev_key].dataType) for value in hot[ev_key]]
+        if name == "usuario":
+            m = m.withColumn(map_key, packed_id(map_key))
+            values = [packed_id(value) for value in values]
+        return m, map_key, ev_key, values
+
     reason = {name: F.lit(i).cast("tinyint") for i, name in enumerate(
         ["fecha", "usuario", "cancion", "ubicacion", "dispositivo"])}
     # One small number for all misses so far: the position of the first reason.
-    r = ev.withColumn("_miss", F.lit(None).cast("tinyint"))
-    for name, ev_key, map_key in steps:
-        found = F.lit(True)
-        if name == "usuario":
-            found = F.col("continente").isNotNull()
-        m = maps[name].withColumn("_found", found).drop(*(omit or []))
-        r = lookup_join(r, m, ev_key, map_key, hot[ev_key], spread_seed="id_interaccion")
-        misses = [F.col("_miss"), F.when(F.col("_found").isNull(), reason[name])]
-        if name == "usuario":
-            misses.append(F.when(~F.col("_found"), reason["ubicacion"]))
-        r = r.withColumn("_miss", F.least(*misses)).drop("_found")
-        if name == "usuario":
-            r = r.select("*", packed_uuid("id_usuario").alias("_uuid")).withColumn(
-                "id_usuario", F.when(F.col("_uuid").isNull(), F.col("id_usuario")))
+    r = paired_lookup(ev.withColumn("id_usuario", packed_id("id_usuario")),
+                      lookup("fecha", "id_fecha", "id_fecha"),
+                      lookup("dispositivo", "id_dispositivo_origen", "id_dispositivo"),
+                      "id_interaccion")
+    r = r.withColumn("_miss", F.when(F.col("_fecha").isNull(), reason["fecha"]).when(
+        F.col("_dispositivo").isNull(), reason["dispositivo"])).drop("_fecha", "_dispositivo")
+    r = paired_lookup(r, lookup("usuario", "id_usuario", "id_usuario"),
+                      lookup("cancion", "id_cancion_origen", "id_cancion"), "id_interaccion")
+    miss = F.least("_miss", F.when(F.col("_usuario").isNull(), reason["usuario"]),
+                   F.when(~F.col("_usuario"), reason["ubicacion"]),
+                   F.when(F.col("_cancion").isNull(), reason["cancion"]))
     reasons = F.array(*[F.lit(text) for text in REJECT_REASONS])
-    return r.select(
-        *[F.coalesce("id_usuario", unpacked_uuid("_uuid")).alias(c) if c == "id_usuario" else c
-          for c in r.columns if c not in ("_miss", "_uuid")],
-        F.get(reasons, F.col("_miss").cast("int")).alias("tipo_error"))
+    return r.withColumn("id_usuario", unpacked_id("id_usuario")).withColumn(
+        "tipo_error", F.get(reasons, miss.cast("int"))).drop("_miss", "_usuario", "_cancion")
 
 
 def resolve_events(events: DataFrame, fecha: DataFrame, usuario: DataFrame,

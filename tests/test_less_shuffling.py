@@ -2,7 +2,9 @@
 
 import re
 
-from cadenza.operators import cube, lyrics, marts, star
+from pyspark.sql import functions as F
+
+from cadenza.operators import cube, joins, lyrics, marts, star
 from cadenza.plans import graph_queries, warehouse_queries
 from cadenza.plans import warehouse as whl
 from cadenza.sources.tables import SourceTables
@@ -32,6 +34,41 @@ def test_events_of_a_load_carry_keys_instead_of_attributes(spark, small_dir, scr
     assert sorted(map(str, found.select(kept).collect())) == sorted(map(str, whole.select(kept).collect()))
 
 
+def test_events_move_twice_to_find_all_references(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = star.interaction_facts(SourceTables(spark, small_dir))._jdf.queryExecution().executedPlan()
+        node, moves = plan.inputPlan(), 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Events are on the left of every join.
+    while node.children().nonEmpty():
+        moves += node.nodeName() == "Exchange"
+        node = node.children().head()
+    assert "id_interaccion" in node.toString() and moves == 2
+
+
+def test_paired_lookup_joins_hot_missing_and_repeated_keys(spark):
+    rows = spark.range(600).select(
+        "id", F.when(F.col("id") % 5 > 0, F.lit(7)).when(F.col("id") % 3 > 0, F.col("id") % 40).alias("a"),
+        F.when(F.col("id") % 7 > 0, (F.col("id") % 30).cast("string")).alias("b"))
+    first = spark.range(30).select(F.col("id").cast("int").alias("k"), F.lit("x").alias("v"))
+    first = first.unionByName(spark.sql("select 7 k, 'y' v union all select null, 'z'"))
+    second = spark.range(20).select(F.col("id").alias("k2"), (F.col("id") * 2).alias("w"))
+    expected = rows.join(first, rows.a == first.k, "left").join(
+        second, rows.b == second.k2, "left").select("id", "a", "b", "v", "w")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    for tasks in (1, 2, 7, 24):
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        try:
+            found = joins.paired_lookup(rows, (first, "k", "a", [F.lit(7)]), (second, "k2", "b", []), "id")
+            assert found.columns == expected.columns
+            assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
 def test_facts_are_written_where_they_are(spark, small_dir, scratch, monkeypatch):
     src, wh, plans = SourceTables(spark, small_dir), whl.Warehouse(spark, scratch), []
     dims = whl.add_members(wh, src, warehouse_queries.DEFAULT_AS_OF, "first")
