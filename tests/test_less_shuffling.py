@@ -34,19 +34,30 @@ def test_events_of_a_load_carry_keys_instead_of_attributes(spark, small_dir, scr
     assert sorted(map(str, found.select(kept).collect())) == sorted(map(str, whole.select(kept).collect()))
 
 
-def test_events_move_twice_to_find_all_references(spark, small_dir):
+def event_moves(spark, resolve):
+    """How often the events of ``resolve()`` move between tasks when no map is small."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = star.interaction_facts(SourceTables(spark, small_dir))._jdf.queryExecution().executedPlan()
-        node, moves = plan.inputPlan(), 0
+        node, moves = resolve()._jdf.queryExecution().executedPlan().inputPlan(), 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     # Events are on the left of every join.
     while node.children().nonEmpty():
         moves += node.nodeName() == "Exchange"
         node = node.children().head()
-    assert "id_interaccion" in node.toString() and moves == 2
+    assert "id_interaccion" in node.toString()
+    return moves
+
+
+def test_events_move_twice_to_find_all_references(spark, small_dir):
+    assert event_moves(spark, lambda: star.interaction_facts(SourceTables(spark, small_dir))) == 2
+
+
+def test_events_of_a_load_move_twice_to_find_their_keys(spark, small_dir, scratch):
+    src = SourceTables(spark, small_dir)
+    dims = whl.add_members(whl.Warehouse(spark, scratch), src, warehouse_queries.DEFAULT_AS_OF, "first")
+    assert event_moves(spark, lambda: whl.resolve(src.interacciones, src, dims)) == 2
 
 
 def test_paired_lookup_joins_hot_missing_and_repeated_keys(spark):
